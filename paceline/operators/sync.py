@@ -152,9 +152,14 @@ def upsert_runs_in_order(store: DataFrame | None, items: DataFrame, recent_days:
     nothing is stored yet); each id keeps its version from the last run in
     which it qualified. No run depends on another, so no loop is needed.
     """
-    firsts = run_firsts(items).withColumn("_inst", iso_instant_epoch("start_date_local"))
+    firsts = run_firsts(items).withColumns(
+        {
+            "_inst": iso_instant_epoch("start_date_local"),
+            "_first_run": F.min("run").over(Window.partitionBy("athlete_id")),
+        }
+    )
     now_epoch = wall_epoch_seconds(feed_run_time("run")) - F.lit(recent_days * _DAY)
-    first_run = F.min("run").over(Window.partitionBy("athlete_id"))
+    first_run = F.col("_first_run")
     qualifies = F.col("_inst") > now_epoch
     if store is not None:
         stored_athletes = store.select("athlete_id").distinct().withColumn("_has_store", F.lit(True))

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from paceline.operators import activity_stats, pages, paging, training, unify
 from paceline.sources import activity_files, feed
+from paceline.session import new_work_dir
+from paceline.sinks.tables import replace_table
 from paceline.sources.landed import read_landed
 
 DEFAULT_AS_OF = "2024-12-31"
@@ -49,6 +51,21 @@ def unified_activities(spark: SparkSession, root: str, canonical_sports: bool =
     )
 
 
+def build_unified_activities(
+    spark: SparkSession, root: str, out: str | None = None, canonical_sports: bool = False, tz: str = "UTC"
+) -> DataFrame:
+    """Build the unified activity table and store it; returns the stored table.
+
+    Winners are chosen over both whole sources before any filter, then the
+    table is written as Parquet (under the session's checkpoint folder unless
+    ``out`` is given) so every reader sees the same de-duplicated rows.
+    """
+    out = out or new_work_dir(spark, "unified-activities")
+    unified = unified_activities(spark, root, canonical_sports=canonical_sports, tz=tz)
+    replace_table(unified, out)
+    return spark.read.parquet(out)
+
+
 def source_breakdown(spark: SparkSession, root: str) -> DataFrame:
     """Unified activities per athlete and source, with the athlete's total."""
     return unify.source_breakdown(unified_activities(spark, root))

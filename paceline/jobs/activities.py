@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from paceline.operators import activity_stats, pages, paging, training, unify
 from paceline.sources import activity_files, feed
-from paceline.session import new_work_dir
+from paceline.session import cut_lineage, new_work_dir
 from paceline.sinks.tables import replace_table
 from paceline.sources.landed import read_landed
 
@@ -113,7 +113,7 @@ def calendar_sports(spark: SparkSession, root: str) -> DataFrame:
 
 def calendar_grid(spark: SparkSession, root: str, year: int = 2024) -> DataFrame:
     """Full-year heat-map grid of whole Sunday-first weeks per athlete."""
-    return activity_stats.calendar_grid(unified_activities(spark, root), year)
+    return activity_stats.calendar_grid(shared_unified(spark, root), year)
 
 
 def activities_on_date(spark: SparkSession, root: str, day: str = "2024-06-01") -> DataFrame:
@@ -190,6 +190,11 @@ def _anchored(spark: SparkSession, root: str, as_of: str) -> DataFrame:
     return training.anchor(unified_activities(spark, root), as_of)
 
 
+def shared_unified(spark: SparkSession, root: str, canonical_sports: bool = False) -> DataFrame:
+    """Unified activities materialised once, for jobs that read them several times."""
+    return cut_lineage(unified_activities(spark, root, canonical_sports=canonical_sports))
+
+
 def weekly_volume(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Recent weekly sessions, miles and hours for each athlete's latest active weeks."""
     return training.weekly_volume(_anchored(spark, root, as_of)).drop("as_of")
@@ -202,12 +207,14 @@ def sport_mix(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> Dat
 
 def weekly_top_sports(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Recent weekly volume for each athlete's three most frequent disciplines."""
-    return training.weekly_top_sports(_anchored(spark, root, as_of)).drop("as_of")
+    anchored = training.anchor(shared_unified(spark, root), as_of)
+    return training.weekly_top_sports(anchored).drop("as_of")
 
 
 def training_consistency(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """How consistently each athlete trained over the last twelve weeks."""
-    return training.training_consistency(_anchored(spark, root, as_of)).drop("as_of")
+    anchored = training.anchor(shared_unified(spark, root), as_of)
+    return training.training_consistency(anchored).drop("as_of")
 
 
 def recent_workouts(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -217,7 +224,8 @@ def recent_workouts(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF)
 
 def history_summary(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """One training-history document per athlete."""
-    return training.history_summary(_anchored(spark, root, as_of)).drop("as_of")
+    anchored = training.anchor(shared_unified(spark, root), as_of)
+    return training.history_summary(anchored).drop("as_of")
 
 
 def athlete_weekly_training(spark: SparkSession, root: str) -> DataFrame:

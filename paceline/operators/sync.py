@@ -21,6 +21,7 @@ from paceline.functions.columns import (
     wall_clock_digits,
     wall_epoch_seconds,
 )
+from paceline.session import cut_lineage
 from paceline.sources.feed import FEED_ACTIVITY_COLUMNS, feed_items, first_occurrence, latest_detail_landings
 
 OVERLAP_DAYS = 30
@@ -132,7 +133,9 @@ def apply_runs_in_order(
         cutoff = F.when(F.col("_before").isNotNull(), wall_epoch_seconds("_before") - F.lit(overlap_days * _DAY))
         judged = candidates.join(before, ["athlete_id", "run"]).withColumn("_cutoff", cutoff)
         passing = judged.where(F.col("_cutoff").isNull() | (F.col("_inst") > F.col("_cutoff")))
-        kept = first_occurrence(passing.drop("_cutoff"), ["athlete_id", "id"], ["run", "source_path", "pos"])
+        kept = cut_lineage(
+            first_occurrence(passing.drop("_cutoff"), ["athlete_id", "id"], ["run", "source_path", "pos"])
+        )
         # Exact unless a kept repeat of an id (not its first appearance) raised the running maximum.
         raised = kept.where(~F.col("_first_seen") & (F.col("_wall") > F.col("_before")))
         if raised.isEmpty():

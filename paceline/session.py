@@ -51,3 +51,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder path under the checkpoint root for one run of one job."""
     return f"{checkpoint_root(spark)}/paceline/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def cut_lineage(df):
+    """Materialise ``df`` with a reliable checkpoint under the checkpoint folder.
+
+    Later plans read the checkpoint files instead of recomputing (and
+    re-planning) the whole lineage, and a lost executor never forces a
+    recomputation from the sources.
+    """
+    spark = df.sparkSession
+    root = checkpoint_root(spark)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(f"{root}/rdd-checkpoints")
+    return df.checkpoint(eager=True)

@@ -4,29 +4,88 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from paceline.operators import activity_stats, pages, paging, training, unify
 from paceline.sources import activity_files, feed
+from paceline.functions.columns import instant_to_wall_clock
 from paceline.session import cut_lineage, new_work_dir
-from paceline.sinks.tables import replace_table
+from paceline.sinks.tables import append_aligned, replace_table
+from paceline.sinks.warehouse import Warehouse
 from paceline.sources.landed import read_landed
 
 DEFAULT_AS_OF = "2024-12-31"
 
-
-def ingest_sessions(spark: SparkSession, root: str) -> DataFrame:
+# Declared schema of the sample table; loads are aligned to it by column name.
+SAMPLE_TABLE_SCHEMA = T.StructType(
+    [
+        T.StructField("athlete_id", T.LongType()),
+        T.StructField("activity_id", T.StringType()),
+        T.StructField("source_file", T.StringType()),
+        T.StructField("timestamp", T.TimestampType()),
+        T.StructField("heart_rate", T.LongType()),
+        T.StructField("cadence", T.LongType()),
+        T.StructField("speed", T.DoubleType()),
+        T.StructField("distance", T.DoubleType()),
+        T.StructField("altitude", T.DoubleType()),
+        T.StructField("power", T.LongType()),
+        T.StructField("temperature", T.LongType()),
+        T.StructField("position_lat", T.DoubleType()),
+        T.StructField("position_long", T.DoubleType()),
+        T.StructField("load_id", T.StringType()),
+        T.StructField("year", T.IntegerType()),
+        T.StructField("month", T.IntegerType()),
+    ]
+)
+
+
+def session_rows(spark: SparkSession, root: str) -> DataFrame:
     """One session row per readable activity file, session messages merged."""
     return activity_files.ingest_sessions(read_landed(spark, root, "fit_files"))
 
 
-def ingest_samples(spark: SparkSession, root: str) -> DataFrame:
+def sample_rows(spark: SparkSession, root: str) -> DataFrame:
     """Per-second samples of readable activity files."""
     return activity_files.ingest_samples(read_landed(spark, root, "fit_records"), read_landed(spark, root, "fit_files"))
 
 
-def quarantine_bad_files(spark: SparkSession, root: str) -> DataFrame:
-    """Activity-folder files that could not be decoded or are empty."""
-    return activity_files.quarantine_bad_files(read_landed(spark, root, "fit_files"))
+def ingest_activity_files(spark: SparkSession, root: str, out: str | None = None) -> Warehouse:
+    """Read the decoded activity files once; publish sessions and the quarantine together."""
+    files = cut_lineage(read_landed(spark, root, "fit_files"))
+    wh = Warehouse(spark, out or new_work_dir(spark, "activity-files"))
+    wh.publish(
+        {
+            "activity_sessions": activity_files.ingest_sessions(files),
+            "quarantine": activity_files.quarantine_bad_files(files),
+        }
+    )
+    return wh
+
+
+def ingest_sessions(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Replace the session table (and the quarantine, from the same read); returns the sessions."""
+    return ingest_activity_files(spark, root, out).read("activity_sessions")
+
+
+def quarantine_bad_files(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Replace the quarantine (and the session table, from the same read); returns the quarantine."""
+    return ingest_activity_files(spark, root, out).read("quarantine")
+
+
+def ingest_samples(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Append samples, aligned by name to the declared sample schema, partitioned by UTC year and month.
+
+    Returns the samples appended by this load (the table may hold earlier loads).
+    """
+    out = out or new_work_dir(spark, "activity-records")
+    samples = sample_rows(spark, root)
+    utc = instant_to_wall_clock("timestamp", "UTC")
+    dated = samples.withColumns({"year": F.year(utc).cast("int"), "month": F.month(utc).cast("int")})
+    load_id = new_work_dir(spark, "load").rsplit("-", 1)[-1]
+    tagged = dated.withColumn("load_id", F.lit(load_id))
+    append_aligned(tagged, out, SAMPLE_TABLE_SCHEMA, ["load_id", "year", "month"])
+    stored = spark.read.parquet(out).where(F.col("load_id") == load_id)
+    return stored.select(*activity_files.SAMPLE_COLUMNS)
 
 
 def first_n_activities(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
@@ -47,7 +106,7 @@ def feed_lap_scan(spark: SparkSession, root: str) -> DataFrame:
 def unified_activities(spark: SparkSession, root: str, canonical_sports: bool = False, tz: str = "UTC") -> DataFrame:
     """Unified activities computed from the landed activity files and feed pages."""
     return unify.build_unified_activities(
-        ingest_sessions(spark, root), feed_page_scan(spark, root), canonical_sports=canonical_sports, tz=tz
+        session_rows(spark, root), feed_page_scan(spark, root), canonical_sports=canonical_sports, tz=tz
     )
 
 
@@ -73,12 +132,12 @@ def source_breakdown(spark: SparkSession, root: str) -> DataFrame:
 
 def dedupe_dropped_rows(spark: SparkSession, root: str, canonical_sports: bool = True) -> DataFrame:
     """Every activity the de-duplication dropped, with the activity kept in its place."""
-    return unify.dedupe_dropped_rows(ingest_sessions(spark, root), feed_page_scan(spark, root), canonical_sports)
+    return unify.dedupe_dropped_rows(session_rows(spark, root), feed_page_scan(spark, root), canonical_sports)
 
 
 def sport_summary(spark: SparkSession, root: str) -> DataFrame:
     """Device sessions summarised per athlete and sport."""
-    return activity_stats.sport_summary(ingest_sessions(spark, root))
+    return activity_stats.sport_summary(session_rows(spark, root))
 
 
 def feed_monthly(spark: SparkSession, root: str) -> DataFrame:
@@ -88,7 +147,7 @@ def feed_monthly(spark: SparkSession, root: str) -> DataFrame:
 
 def downsample_samples(spark: SparkSession, root: str, target: int = 500) -> DataFrame:
     """Samples thinned to about ``target`` per activity for charts, with channel flags."""
-    return activity_stats.downsample_samples(ingest_samples(spark, root), target)
+    return activity_stats.downsample_samples(sample_rows(spark, root), target)
 
 
 def activity_display_fields(spark: SparkSession, root: str) -> DataFrame:
@@ -123,7 +182,7 @@ def activities_on_date(spark: SparkSession, root: str, day: str = "2024-06-01")
 
 def page_sessions(spark: SparkSession, root: str, **params) -> DataFrame:
     """A page of device sessions per athlete with filters and a chosen sort."""
-    return pages.page_sessions(ingest_sessions(spark, root), **params)
+    return pages.page_sessions(session_rows(spark, root), **params)
 
 
 def page_feed(spark: SparkSession, root: str, **params) -> DataFrame:
@@ -138,7 +197,7 @@ def page_unified(spark: SparkSession, root: str, **params) -> DataFrame:
 
 def session_by_id(spark: SparkSession, root: str, requests: DataFrame | None = None) -> DataFrame:
     """Sessions for a table of requested (athlete_id, activity_id); by default ids ending in '3'."""
-    sessions = ingest_sessions(spark, root)
+    sessions = session_rows(spark, root)
     if requests is None:
         requests = sessions.where(F.col("activity_id").endswith("3")).select("athlete_id", "activity_id")
     found = paging.select_requested(sessions, requests, ["athlete_id", "activity_id"])
@@ -147,9 +206,9 @@ def session_by_id(spark: SparkSession, root: str, requests: DataFrame | None = N
 
 def samples_for_activity(spark: SparkSession, root: str, requests: DataFrame | None = None) -> DataFrame:
     """All samples of requested activities in time order; by default ids ending in '7'."""
-    samples = ingest_samples(spark, root)
+    samples = sample_rows(spark, root)
     if requests is None:
-        sessions = ingest_sessions(spark, root)
+        sessions = session_rows(spark, root)
         requests = sessions.where(F.col("activity_id").endswith("7")).select("athlete_id", "activity_id")
     found = paging.select_requested(samples, requests, ["athlete_id", "activity_id"])
     order = [F.col("timestamp").asc_nulls_last()] + paging.tie_breakers(found, ["timestamp", "athlete_id", "activity_id"])

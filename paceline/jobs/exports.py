@@ -26,9 +26,9 @@ def export_wellness_by_year(spark: SparkSession, root: str, out: str | None = No
     out = out or new_work_dir(spark, "wellness-export")
     daily_landed = read_landed(spark, root, "daily_summary_export")
     tables = {
-        "sleep_records": (wellness.ingest_sleep(spark, root), "calendarDate"),
-        "hydration_records": (wellness.ingest_hydration(spark, root), "calendarDate"),
-        "vo2_max_records": (wellness.ingest_vo2max(spark, root), "calendarDate"),
+        "sleep_records": (wellness.sleep_records(spark, root), "calendarDate"),
+        "hydration_records": (wellness.hydration_records(spark, root), "calendarDate"),
+        "vo2_max_records": (wellness.vo2_max_records(spark, root), "calendarDate"),
         "daily_summaries": (
             wellness_src.drop_stress_columns(wellness_src.ingest_daily_summaries(daily_landed)),
             "calendarDate",
@@ -51,7 +51,7 @@ def export_wellness_by_year(spark: SparkSession, root: str, out: str | None = No
 def export_sessions(spark: SparkSession, root: str, out: str | None = None, drop_undated: bool = False) -> DataFrame:
     """Export device sessions partitioned by lower-case sport and UTC start year."""
     out = out or new_work_dir(spark, "sessions-export")
-    sessions = activities.ingest_sessions(spark, root)
+    sessions = activities.session_rows(spark, root)
     utc_start = F.col("start_time").cast("timestamp_ntz") if spark.conf.get("spark.sql.session.timeZone") == "UTC" else (
         F.convert_timezone(F.lit(spark.conf.get("spark.sql.session.timeZone")), F.lit("UTC"), F.col("start_time").cast("timestamp_ntz"))
     )
@@ -75,7 +75,7 @@ def export_samples(spark: SparkSession, root: str, out: str | None = None, drop_
     contiguous and sorted inside its file.
     """
     out = out or new_work_dir(spark, "samples-export")
-    samples = activities.ingest_samples(spark, root)
+    samples = activities.sample_rows(spark, root)
     tz = spark.conf.get("spark.sql.session.timeZone")
     utc = F.col("timestamp").cast("timestamp_ntz")
     if tz != "UTC":
@@ -94,10 +94,10 @@ def export_records_json(spark: SparkSession, root: str, out: str | None = None)
     """Write each source file's extracted records as one JSON array file per file."""
     out = out or new_work_dir(spark, "records-json")
     tables = {
-        "sleep_records": (wellness.ingest_sleep(spark, root), ["calendarDate", "sleepStartTimestampGMT"]),
-        "hydration_records": (wellness.ingest_hydration(spark, root), ["calendarDate", "timestampLocal"]),
-        "vo2_max_records": (wellness.ingest_vo2max(spark, root), ["calendarDate", "timestampGmt"]),
-        "daily_summaries": (wellness.ingest_daily_summaries(spark, root), ["calendarDate", "wellnessStartTimeGmt"]),
+        "sleep_records": (wellness.sleep_records(spark, root), ["calendarDate", "sleepStartTimestampGMT"]),
+        "hydration_records": (wellness.hydration_records(spark, root), ["calendarDate", "timestampLocal"]),
+        "vo2_max_records": (wellness.vo2_max_records(spark, root), ["calendarDate", "timestampGmt"]),
+        "daily_summaries": (wellness.daily_summaries(spark, root), ["calendarDate", "wellnessStartTimeGmt"]),
     }
     results = []
     for name, (df, order) in tables.items():
@@ -112,17 +112,17 @@ def export_records_json(spark: SparkSession, root: str, out: str | None = None)
 def _datasets(spark: SparkSession, root: str) -> list[catalog.Dataset]:
     return [
         catalog.Dataset("sleep", "Sleep", "Nightly sleep stages, scores and SpO2 with file lineage.",
-                        lambda: wellness.ingest_sleep(spark, root)),
+                        lambda: wellness.sleep_records(spark, root)),
         catalog.Dataset("hydration", "Hydration", "Logged water intake and sweat-loss estimates.",
-                        lambda: wellness.ingest_hydration(spark, root)),
+                        lambda: wellness.hydration_records(spark, root)),
         catalog.Dataset("vo2max", "VO2 max", "VO2 max readings per sport over time.",
-                        lambda: wellness.ingest_vo2max(spark, root)),
+                        lambda: wellness.vo2_max_records(spark, root)),
         catalog.Dataset("daily-summaries", "Daily summaries", "Steps, heart rate and energy per day.",
-                        lambda: wellness.ingest_daily_summaries(spark, root)),
+                        lambda: wellness.daily_summaries(spark, root)),
         catalog.Dataset("daily-stress", "Daily stress", "All-day stress aggregates per day and stress type.",
-                        lambda: wellness.ingest_stress(spark, root)),
+                        lambda: wellness.daily_stress(spark, root)),
         catalog.Dataset("activity-sessions", "Activity sessions", "One row per recorded device activity.",
-                        lambda: activities.ingest_sessions(spark, root)),
+                        lambda: activities.session_rows(spark, root)),
         catalog.Dataset("strava-activities", "Feed activities", "Activities synced from the activity feed.",
                         lambda: activities.feed_page_scan(spark, root)),
         catalog.Dataset("strava-laps", "Feed laps", "Laps of feed activities.",
@@ -174,18 +174,18 @@ def _warehouse_builders(spark: SparkSession, root: str) -> dict:
         return feed.feed_page_scan(pages)
 
     return {
-        "sleep_records": lambda: wellness.ingest_sleep(spark, root),
-        "hydration_records": lambda: wellness.ingest_hydration(spark, root),
-        "vo2_max_records": lambda: wellness.ingest_vo2max(spark, root),
+        "sleep_records": lambda: wellness.sleep_records(spark, root),
+        "hydration_records": lambda: wellness.hydration_records(spark, root),
+        "vo2_max_records": lambda: wellness.vo2_max_records(spark, root),
         "daily_summaries": lambda: wellness_src.ingest_daily_summaries(daily_landed),
         "daily_stress_aggregators": lambda: wellness_src.ingest_stress(daily_landed),
-        "activity_sessions": lambda: activities.ingest_sessions(spark, root),
-        "activity_records": lambda: activities.ingest_samples(spark, root),
+        "activity_sessions": lambda: activities.session_rows(spark, root),
+        "activity_records": lambda: activities.sample_rows(spark, root),
         "quarantine": lambda: activities.quarantine_bad_files(spark, root),
         "strava_activities": lambda: sync.apply_runs_in_order(None, feed.feed_items(pages)),
         "strava_laps": lambda: sync.laps_of_processed_runs(feed_scan(), feed.feed_lap_scan(details)),
         "strava_lap_fetch_status": lambda: sync.lap_ledger(feed_scan(), details),
-        "unified_activities": lambda: unify.build_unified_activities(activities.ingest_sessions(spark, root), feed_scan()),
+        "unified_activities": lambda: unify.build_unified_activities(activities.session_rows(spark, root), feed_scan()),
         "training_plans": lambda: plan_state().headers,
         "training_plan_weeks": lambda: plan_state().weeks,
         "training_plan_workouts": lambda: plan_state().final_workouts,

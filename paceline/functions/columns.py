@@ -171,13 +171,16 @@ def week_start(d: Column | str) -> Column:
 
 
 def file_name(path: Column | str) -> Column:
-    """Last segment of a path."""
-    return F.regexp_extract(col_of(path), r"([^/]*)$", 1)
+    """Last segment of a path (string functions only: no regular expression per row)."""
+    return F.substring_index(col_of(path), "/", -1)
 
 
 def file_stem(path: Column | str) -> Column:
-    """File name without its last extension."""
-    return F.regexp_extract(file_name(path), r"^(.+?)(\.[^.]*)?$", 1)
+    """File name without its last extension; a name whose only dot leads it is kept whole."""
+    name = file_name(path)
+    ext = F.substring_index(name, ".", -1)
+    has_ext = F.instr(F.substring(name, 2, 1 << 30), ".") > 0
+    return F.when(has_ext, name.substr(F.lit(1), F.length(name) - F.length(ext) - 1)).otherwise(name)
 
 
 def filename_date_range(path: Column | str) -> tuple[Column, Column]:
@@ -197,8 +200,9 @@ def filename_date_range(path: Column | str) -> tuple[Column, Column]:
 def activity_id_from_path(path: Column | str) -> Column:
     """Digits after the last underscore of the file stem, else the whole stem."""
     stem = file_stem(path)
-    digits = F.regexp_extract(stem, r"_(\d+)$", 1)
-    return F.when(digits != "", digits).otherwise(stem)
+    tail = F.substring_index(stem, "_", -1)
+    is_id = (F.instr(stem, "_") > 0) & tail.rlike(r"^[0-9]+$")
+    return F.when(is_id, tail).otherwise(stem)
 
 
 def semicircles_to_degrees(c: Column | str) -> Column:

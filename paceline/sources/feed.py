@@ -149,3 +149,73 @@ def laps_of_landings(landings: DataFrame) -> DataFrame:
 def feed_lap_scan(details: DataFrame) -> DataFrame:
     """Laps of the latest landing of every detail file, keyed to the activity named by the file."""
     return laps_of_landings(latest_detail_landings(details))
+
+
+# One feed activity as landed in a page.
+PAGE_ITEM_DDL = (
+    "struct<id:bigint,name:string,type:string,sport_type:string,start_date:string,start_date_local:string,"
+    "timezone:string,distance:double,moving_time:bigint,elapsed_time:bigint,total_elevation_gain:double,"
+    "end_latlng:array<double>,max_speed:double,average_speed:double,has_heartrate:boolean,"
+    "average_heartrate:double,max_heartrate:double,kudos_count:bigint,map:struct<id:string,summary_polyline:string>>"
+)
+PAGE_DOC_DDL = (
+    f"struct<page:int,fetched_at:string,params:struct<after:bigint,per_page:int,page:int>,raw_activities:array<{PAGE_ITEM_DDL}>>"
+)
+_LAP_DDL = (
+    "struct<id:bigint,lap_index:int,split:int,distance:double,moving_time:bigint,elapsed_time:bigint,"
+    "average_speed:double,max_speed:double,average_heartrate:double,max_heartrate:double,"
+    "average_cadence:double,start_date_local:string>"
+)
+DETAIL_DOC_DDL = f"struct<activity_id:bigint,fetched_at:string,laps:array<{_LAP_DDL}>>"
+
+
+def _landed_text(spark, path: str, glob: str):
+    """Whole landed files as text with their decoded path and the athlete named by the path."""
+    raw = (
+        spark.read.option("wholetext", True)
+        .option("pathGlobFilter", glob)
+        .option("recursiveFileLookup", True)
+        .text(path)
+    )
+    src = F.regexp_replace(F.url_decode(F.regexp_replace(F.col("_metadata.file_path"), r"\+", "%2B")), r"^file:(//)?", "")
+    return raw.select(
+        F.regexp_extract(src, r"athlete_id=(\d+)", 1).cast("long").alias("athlete_id"),
+        src.alias("source_path"),
+        F.col("_metadata.file_modification_time").alias("_modified"),
+        F.ltrim(F.col("value")).alias("value"),
+    )
+
+
+def read_feed_pages(spark, path: str) -> DataFrame:
+    """Landed ``page-*.json`` files as feed page rows.
+
+    A page is an object holding ``raw_activities`` (and optionally
+    ``fetched_at``, ``page``, ``params``) or a bare array of activities; a
+    payload of any other shape gives a NULL activity list.
+    """
+    text = _landed_text(spark, path, "page-*.json")
+    is_array = F.col("value").startswith("[")
+    doc = F.from_json(F.col("value"), PAGE_DOC_DDL)
+    items = F.when(is_array, F.from_json(F.col("value"), f"array<{PAGE_ITEM_DDL}>")).otherwise(doc["raw_activities"])
+    return text.select(
+        "source_path",
+        "athlete_id",
+        F.when(~is_array, doc["page"]).alias("page"),
+        F.when(~is_array, doc["fetched_at"]).alias("fetched_at"),
+        F.when(~is_array, doc["params"]).alias("params"),
+        items.alias("raw_activities"),
+    )
+
+
+def read_feed_details(spark, path: str) -> DataFrame:
+    """Landed ``activity_details/<id>.json`` files as detail rows; the landing time defaults to the file's."""
+    text = _landed_text(spark, path, "*.json").where(F.col("source_path").contains("/activity_details/"))
+    doc = F.from_json(F.col("value"), DETAIL_DOC_DDL)
+    landed_at = F.date_format(F.col("_modified"), "yyyy-MM-dd'T'HH:mm:ss'Z'")
+    return text.select(
+        "source_path",
+        "athlete_id",
+        doc["activity_id"].alias("activity_id"),
+        F.coalesce(doc["fetched_at"], landed_at).alias("fetched_at"),
+        doc["laps"].alias("laps"),
+    )

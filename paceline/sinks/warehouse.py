@@ -63,6 +63,15 @@ class Warehouse:
             raise KeyError(f"table {name!r} is not published under {self.root}")
         return self.spark.read.parquet(path)
 
+    def register_views(self, names: list[str] | None = None) -> list[str]:
+        """Register the current version of published tables as temporary views for ad hoc SQL."""
+        entry = self.latest_entry() or {}
+        tables = entry.get("tables") or {}
+        chosen = [n for n in (names or sorted(tables)) if n in tables and not n.startswith("_")]
+        for name in chosen:
+            self.spark.read.parquet(tables[name]).createOrReplaceTempView(name)
+        return chosen
+
     def has(self, name: str) -> bool:
         return self.table_path(name) is not None
 

@@ -164,3 +164,96 @@ def first_n_activity_files(fit_files: DataFrame, fit_records: DataFrame, n: int
         return out.select("athlete_id", F.lit(kind).alias("kind"), F.col("rank").cast("int"), "source_path")
 
     return ranked(readable, "sessions").unionByName(ranked(with_records, "samples"))
+
+
+FILE_ROW_DDL = (
+    "kind string, path string, size_bytes bigint, modified_at timestamp, decode_error string, "
+    "file_id struct<type:string,manufacturer:string,garmin_product:string,serial_number:bigint,"
+    "time_created:timestamp,number:bigint>, "
+    "sessions array<struct<message_index:bigint,timestamp:timestamp,start_time:timestamp,sport:string,"
+    "sub_sport:string,event:string,event_type:string,trigger:string,total_elapsed_time:double,"
+    "total_timer_time:double,total_distance:double,avg_speed:double,max_speed:double,start_position_lat:bigint,"
+    "start_position_long:bigint,total_calories:bigint,avg_heart_rate:bigint,max_heart_rate:bigint,"
+    "avg_cadence:bigint,max_cadence:bigint,avg_running_cadence:bigint,max_running_cadence:bigint,"
+    "total_strides:bigint,total_cycles:bigint,total_ascent:bigint,total_descent:bigint,num_laps:bigint,"
+    "first_lap_index:bigint>>, "
+    "record struct<timestamp:timestamp,position_lat:bigint,position_long:bigint,distance:double,altitude:double,"
+    "speed:double,heart_rate:bigint,cadence:bigint,power:bigint,temperature:bigint>"
+)
+
+
+def _decoded_rows(batches, schema):
+    """Arrow batches of (path, modificationTime, length, content) to decoded file and record rows."""
+    import pyarrow as pa
+
+    from paceline.sources.fit_decode import decode_fit
+
+    for batch in batches:
+        for row in batch.to_pylist():
+            content = row["content"] or b""
+            file_id, sessions, records, error = decode_fit(content) if content else (None, [], [], None)
+            if file_id is not None:
+                file_id = dict(file_id)
+                product = file_id.pop("product", None)
+                file_id["garmin_product"] = None if product is None else str(product)
+            out = [{
+                "kind": "file",
+                "path": row["path"],
+                "size_bytes": row["length"],
+                "modified_at": row["modificationTime"],
+                "decode_error": error,
+                "file_id": file_id,
+                "sessions": sessions,
+                "record": None,
+            }]
+            out.extend({"kind": "record", "path": row["path"], "record": r} for r in records)
+            yield pa.RecordBatch.from_pylist(out, schema=schema)
+
+
+def read_activity_files(spark, path: str, glob: str = "*.fit"):
+    """Decode every activity file under ``path`` once; returns (files, records) shaped like the landed tables.
+
+    Files are read with the ``binaryFile`` source (each task gets at most
+    ``spark.sql.files.maxPartitionBytes`` of files) and decoded in a
+    ``mapInArrow`` task; the decoded rows are checkpointed so the file and
+    record tables come from one decode. Zero-byte files, which the file source
+    skips, are added back from the listing with size 0.
+    """
+    from functools import partial
+
+    from pyspark.sql.pandas.types import to_arrow_schema
+
+    from paceline.session import cut_lineage
+
+    arrow_schema = to_arrow_schema(spark.createDataFrame([], FILE_ROW_DDL).schema)
+    raw = (
+        spark.read.format("binaryFile")
+        .option("pathGlobFilter", glob)
+        .option("recursiveFileLookup", True)
+        .load(path)
+    )
+    decoded = cut_lineage(raw.mapInArrow(partial(_decoded_rows, schema=arrow_schema), FILE_ROW_DDL))
+    src = F.regexp_replace(F.url_decode(F.regexp_replace(F.col("path"), r"\+", "%2B")), r"^file:(//)?", "")
+    with_src = decoded.withColumn("source_path", src).withColumn(
+        "athlete_id", F.regexp_extract("source_path", r"athlete_id=(\d+)", 1).cast("long")
+    )
+    files = with_src.where(F.col("kind") == "file").select(
+        "source_path", "athlete_id", "size_bytes", "modified_at", "decode_error", "file_id", "sessions"
+    )
+    # Zero-byte files are skipped by the file source: find them from the listing with an anti join.
+    plain = F.regexp_replace(F.col("path"), r"^file:/+", "/")
+    listed = spark.createDataFrame([(p,) for p in raw.inputFiles()], "path string")
+    decoded_paths = decoded.where(F.col("kind") == "file").select(plain.alias("_p"))
+    empty = listed.join(decoded_paths, plain == F.col("_p"), "left_anti")
+    blanks = empty.select(
+        src.alias("source_path"),
+        F.regexp_extract(src, r"athlete_id=(\d+)", 1).cast("long").alias("athlete_id"),
+        F.lit(0).cast("long").alias("size_bytes"),
+        F.lit(None).cast("timestamp").alias("modified_at"),
+        F.lit(None).cast("string").alias("decode_error"),
+        F.lit(None).cast(files.schema["file_id"].dataType).alias("file_id"),
+        F.lit(None).cast(files.schema["sessions"].dataType).alias("sessions"),
+    )
+    files = files.unionByName(blanks)
+    records = with_src.where(F.col("kind") == "record").select("athlete_id", "source_path", "record.*")
+    return files, records

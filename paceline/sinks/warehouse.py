@@ -29,19 +29,39 @@ _MANIFEST_SCHEMA = T.StructType(
 )
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists, asked of the Hadoop file system that serves it (local, HDFS, S3A ...)."""
+    try:
+        jvm = spark.sparkContext._jvm
+        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        return bool(fs.exists(hadoop_path))
+    except AttributeError:
+        return True
+
+
 class Warehouse:
     """Tables under ``root`` and the manifest that says which version of each is current."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._entry: dict | None = None
 
     @property
     def manifest_path(self) -> str:
         return f"{self.root}/_manifest"
 
-    def latest_entry(self) -> dict | None:
-        """The newest manifest entry (one small row), or None before the first publish."""
+    def latest_entry(self, refresh: bool = False) -> dict | None:
+        """The newest manifest entry (one small row), or None before the first publish.
+
+        The entry is remembered after it is read or published; this object is
+        the single writer of its warehouse, so only ``refresh`` re-reads it.
+        """
+        if self._entry is not None and not refresh:
+            return self._entry
+        if not path_exists(self.spark, self.manifest_path):
+            return None
         try:
             entries = self.spark.read.schema(_MANIFEST_SCHEMA).json(self.manifest_path)
             row = entries.orderBy(F.col("version").desc()).limit(1).collect()
@@ -49,7 +69,8 @@ class Warehouse:
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
                 return None
             raise
-        return row[0].asDict(recursive=True) if row else None
+        self._entry = row[0].asDict(recursive=True) if row else None
+        return self._entry
 
     def table_path(self, name: str) -> str | None:
         entry = self.latest_entry()
@@ -83,7 +104,7 @@ class Warehouse:
     def publish(self, tables: dict[str, DataFrame], keep_others: bool = True,
                 partition_by: dict[str, list[str]] | None = None, tag: int | None = None) -> dict[str, int]:
         """Write each table to a new version folder, then publish them all with one manifest entry."""
-        entry = self.latest_entry()
+        entry = self.latest_entry(refresh=True)
         version = (entry["version"] if entry else 0) + 1
         paths = dict(entry["tables"]) if (entry and keep_others) else {}
         counts = dict(entry["row_counts"]) if (entry and keep_others and entry.get("row_counts")) else {}
@@ -99,4 +120,5 @@ class Warehouse:
             .write.mode("append")
             .json(self.manifest_path)
         )
+        self._entry = {"version": version, "published_at": stamp, "tables": paths, "row_counts": counts, "tag": tag}
         return counts

@@ -114,3 +114,47 @@ def test_runs_in_order_match_brute_force(spark):
     again = sync.apply_runs_in_order(store, feed.feed_items(df))
     assert again.count() == store.count()
     assert again.select(F.countDistinct("athlete_id", "id")).first()[0] == store.count()
+
+
+def brute_force_upsert(runs_by_athlete, recent_days=30):
+    """Recent-mode sync run by run: the first run is taken whole, later runs upsert their recent items."""
+    out = {}
+    for athlete, runs in runs_by_athlete.items():
+        store = {}
+        for k, (run, items) in enumerate(sorted(runs)):
+            firsts = {}
+            for it in items:
+                firsts.setdefault(it[0], it)
+            now = dt.datetime.strptime(run[5:22], "%Y-%m-%dT%H%M%S").replace(tzinfo=dt.timezone.utc)
+            for i, it in firsts.items():
+                inst = dt.datetime.fromisoformat(it[3].replace("Z", "+00:00"))
+                if inst.tzinfo is None:
+                    inst = inst.replace(tzinfo=dt.timezone.utc)
+                recent = int(inst.timestamp()) > int((now - dt.timedelta(days=recent_days)).timestamp())
+                if k == 0 or recent:
+                    store[i] = it
+        out[athlete] = {i: (v[1], v[3]) for i, v in store.items()}
+    return out
+
+
+def test_upserts_in_order_match_brute_force(spark):
+    rng = random.Random(11)
+    runs_by_athlete, rows = {}, []
+    for athlete in (1, 2):
+        runs = []
+        for r in range(6):
+            now = dt.datetime(2023, 1 + r, 15, 12, 0, 0)
+            run = f"sync-{now:%Y-%m-%dT%H%M%S}-{athlete}{r:07d}"
+            items = []
+            for i in rng.sample(range(athlete * 100, athlete * 100 + 15), 6):
+                start = now - dt.timedelta(days=rng.randint(0, 60), hours=rng.randint(0, 23))
+                items.append(item(i, start.isoformat() + rng.choice(["Z", "+03:00", ""]), name=f"v{r}-{i}"))
+            runs.append((run, items))
+            rows.append((athlete, f"/landing/athlete_id={athlete}/feed/{run}/activities/page-0001.json", items))
+        runs_by_athlete[athlete] = runs
+    df = spark.createDataFrame(rows, PAGE_SCHEMA)
+    got = sync.upsert_runs_in_order(None, feed.feed_items(df)).collect()
+    expected = brute_force_upsert(runs_by_athlete)
+    assert {(r.athlete_id, r.id): (r.name, r.start_date_local) for r in got} == {
+        (a, i): v for a, m in expected.items() for i, v in m.items()
+    }

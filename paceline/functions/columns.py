@@ -170,6 +170,20 @@ def week_start(d: Column | str) -> Column:
     return F.trunc(col_of(d), "week")
 
 
+def calendar_parts(ts: Column | str) -> Column:
+    """Date, Monday week start, year, month, full weekday name, ISO text and month label of a time."""
+    d = F.to_date(col_of(ts))
+    return F.struct(
+        d.alias("date"),
+        week_start(d).alias("week_start"),
+        F.year(d).alias("year"),
+        F.month(d).alias("month"),
+        F.date_format(d, "EEEE").alias("weekday"),
+        F.date_format(d, "yyyy-MM-dd").alias("iso_date"),
+        F.date_format(d, "MMM yyyy").alias("month_label"),
+    )
+
+
 def file_name(path: Column | str) -> Column:
     """Last segment of a path (string functions only: no regular expression per row)."""
     return F.substring_index(col_of(path), "/", -1)

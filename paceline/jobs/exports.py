@@ -48,8 +48,13 @@ def export_wellness_by_year(spark: SparkSession, root: str, out: str | None = No
     return result
 
 
-def export_sessions(spark: SparkSession, root: str, out: str | None = None, drop_undated: bool = False) -> DataFrame:
-    """Export device sessions partitioned by lower-case sport and UTC start year."""
+def export_sessions(spark: SparkSession, root: str, out: str | None = None, drop_undated: bool = False,
+                    partition_column: str = "sport_part") -> DataFrame:
+    """Export device sessions partitioned by lower-case sport and UTC start year.
+
+    The sport partition goes to its own ``sport_part`` column, keeping ``sport``
+    unchanged; ``partition_column="sport"`` overwrites ``sport`` instead.
+    """
     out = out or new_work_dir(spark, "sessions-export")
     sessions = activities.session_rows(spark, root)
     utc_start = F.col("start_time").cast("timestamp_ntz") if spark.conf.get("spark.sql.session.timeZone") == "UTC" else (
@@ -57,14 +62,14 @@ def export_sessions(spark: SparkSession, root: str, out: str | None = None, drop
     )
     df = sessions.withColumns(
         {
-            "sport_part": F.coalesce(F.lower("sport"), F.lit("unknown")),
+            partition_column: F.coalesce(F.lower("sport"), F.lit("unknown")),
             "year": F.year(utc_start).cast("int"),
         }
     )
     if drop_undated:
         df = df.where(F.col("start_time").isNotNull())
-    counts = export_partitioned(df, out, ["sport_part", "year"])
-    return counts.select("sport_part", F.col("year").cast("int"), "row_count")
+    counts = export_partitioned(df, out, [partition_column, "year"])
+    return counts.select(F.col(partition_column).alias("sport_part"), F.col("year").cast("int"), "row_count")
 
 
 def export_samples(spark: SparkSession, root: str, out: str | None = None, drop_undated: bool = False) -> DataFrame:

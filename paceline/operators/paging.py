@@ -77,6 +77,27 @@ def paginate(
     )
 
 
+def paginate_by_number(
+    rows: DataFrame,
+    order: list[Column],
+    page: int,
+    page_size: int,
+    keys: tuple[str, ...] = ("athlete_id",),
+) -> DataFrame:
+    """Page ``page`` of ``page_size`` rows per key, clamped to 1 .. max(1, ceil(total / page_size)).
+
+    The clamped page depends on each key's total, so ranks and totals come
+    from two windows over the same partitioning (one shuffle).
+    """
+    whole = Window.partitionBy(*keys)
+    ranked = rows.select("*", F.row_number().over(whole.orderBy(*order)).alias("rank"), F.count(F.lit(1)).over(whole).alias("total"))
+    pages = F.greatest(F.lit(1), F.ceil(F.col("total") / F.lit(page_size)))
+    current = F.least(F.greatest(F.lit(page), F.lit(1)), pages)
+    first = (current - 1) * page_size
+    on_page = ranked.where((F.col("rank") > first) & (F.col("rank") <= first + page_size))
+    return on_page.withColumn("page", current.cast("int")).withColumn("page_count", pages.cast("int"))
+
+
 def select_requested(rows: DataFrame, requests: DataFrame, keys: list[str]) -> DataFrame:
     """Rows matching a table of requested keys; repeated requests give one row."""
     return rows.join(requests.select(*keys).distinct(), keys, "left_semi")

@@ -191,6 +191,12 @@ def processed_ids(details: DataFrame) -> DataFrame:
     return details.select("athlete_id", detail_file_activity_id("source_path").alias("id")).where(F.col("id").isNotNull()).distinct()
 
 
+def processed_run_ids(laps: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Distinct non-NULL run ids that have laps or a ledger row."""
+    ids = laps.select("athlete_id", "workout_id").unionByName(ledger.select("athlete_id", "workout_id"))
+    return ids.where(F.col("workout_id").isNotNull()).distinct()
+
+
 def pending_lap_runs(stored: DataFrame, details: DataFrame) -> DataFrame:
     """Stored runs whose laps have not been fetched, newest first."""
     runs = stored.where(is_run()).join(processed_ids(details), ["athlete_id", "id"], "left_anti")

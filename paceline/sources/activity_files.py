@@ -210,7 +210,24 @@ def _decoded_rows(batches, schema):
             yield pa.RecordBatch.from_pylist(out, schema=schema)
 
 
-def read_activity_files(spark, path: str, glob: str = "*.fit"):
+def cap_files(raw: DataFrame, max_files: int, most_recent: bool = False) -> DataFrame:
+    """Keep each athlete's first (or, with ``most_recent``, last) ``max_files`` files in path order.
+
+    Paths alone are ranked (the binary content column is not read for it)
+    and the rows are restricted with a semi join.
+    """
+    athlete = F.regexp_extract("path", r"athlete_id=(\d+)", 1)
+    order = F.col("path").desc() if most_recent else F.col("path").asc()
+    chosen = (
+        raw.select("path", athlete.alias("_athlete"))
+        .withColumn("_rank", F.row_number().over(Window.partitionBy("_athlete").orderBy(order)))
+        .where(F.col("_rank") <= max_files)
+        .select("path")
+    )
+    return raw.join(chosen, "path", "left_semi")
+
+
+def read_activity_files(spark, path: str, glob: str = "*.fit", max_files: int = 0, most_recent: bool = False):
     """Decode every activity file under ``path`` once; returns (files, records) shaped like the landed tables.
 
     Files are read with the ``binaryFile`` source (each task gets at most
@@ -232,6 +249,8 @@ def read_activity_files(spark, path: str, glob: str = "*.fit"):
         .option("recursiveFileLookup", True)
         .load(path)
     )
+    if max_files > 0:
+        raw = cap_files(raw, max_files, most_recent)
     decoded = cut_lineage(raw.mapInArrow(partial(_decoded_rows, schema=arrow_schema), FILE_ROW_DDL))
     src = F.regexp_replace(F.url_decode(F.regexp_replace(F.col("path"), r"\+", "%2B")), r"^file:(//)?", "")
     with_src = decoded.withColumn("source_path", src).withColumn(

@@ -245,13 +245,31 @@ PACE_BANDS = WellnessSpec(
 )
 
 
-def read_wellness_files(spark: SparkSession, path: str, spec: WellnessSpec, athlete_id: int | None = None) -> DataFrame:
+def files_not_json_arrays(spark: SparkSession, path: str, glob: str) -> DataFrame:
+    """Paths of landed files whose content is not a top-level JSON array (checked on executors)."""
+    text = (
+        spark.read.option("wholetext", True)
+        .option("pathGlobFilter", glob)
+        .option("recursiveFileLookup", True)
+        .text(path)
+    )
+    return text.where(~F.ltrim("value").startswith("[")).select(F.col("_metadata.file_path").alias("path"))
+
+
+def read_wellness_files(spark: SparkSession, path: str, spec: WellnessSpec, athlete_id: int | None = None,
+                        strict: bool = False) -> DataFrame:
     """Read landed JSON files (each an array of objects) with the declared schema.
 
     ``path`` is a folder or glob; only names matching the spec's glob are read,
-    and no matching file is an error. ``athlete_id`` comes from an
+    and no matching file is an error. A malformed file fails the load; with
+    ``strict`` a file holding anything but a top-level array (Spark would
+    accept a lone object) fails it too. ``athlete_id`` comes from an
     ``athlete_id=<n>`` folder in the path unless given.
     """
+    if strict:
+        bad = files_not_json_arrays(spark, path, spec.file_glob).limit(1).collect()
+        if bad:
+            raise ValueError(f"landed file is not a JSON array: {bad[0].path}")
     raw = (
         spark.read.schema(spec.schema)
         .option("multiLine", True)

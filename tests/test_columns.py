@@ -102,3 +102,9 @@ def test_capitalize_first(spark):
 
 def test_week_start_is_monday(spark):
     assert one(spark, C.week_start(F.col("v").cast("date")), "2024-04-14") == dt.date(2024, 4, 8)
+
+
+def test_calendar_parts(spark):
+    row = spark.createDataFrame([("2024-04-14 07:00:00",)], "v string").select(
+        C.calendar_parts(F.col("v").cast("timestamp_ntz")).alias("p")).first().p
+    assert (row.week_start, row.weekday, row.iso_date, row.month_label) == (dt.date(2024, 4, 8), "Sunday", "2024-04-14", "Apr 2024")

@@ -70,3 +70,14 @@ def test_json_array_export_round_trips(spark, sf001):
     back = spark.read.schema(sleep.schema).option("multiLine", True).json(f"{out}/sleep_records")
     assert back.drop("file_key").exceptAll(sleep).count() == 0
     assert sleep.exceptAll(back.drop("file_key")).count() == 0
+
+
+def test_strict_read_rejects_a_lone_object(spark):
+    import pytest
+
+    root = scratch()
+    # A made-up file holding one object instead of an array.
+    write(f"{root}/athlete_id=1/ActivityVo2Max_20240101_20240131_1.json", {"calendarDate": "2024-01-02"})
+    assert wellness.read_wellness_files(spark, root, wellness.VO2MAX).count() == 1
+    with pytest.raises(ValueError):
+        wellness.read_wellness_files(spark, root, wellness.VO2MAX, strict=True)

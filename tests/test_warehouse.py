@@ -41,3 +41,13 @@ def test_align_to_schema(spark):
     df = spark.createDataFrame([(1, "x", 5)], "a int, b string, extra int")
     out = align_to_schema(df, target)
     assert out.schema == target and out.first() == (1, "x", None)
+
+
+def test_page_number_form_clamps(spark):
+    from paceline.operators.paging import paginate_by_number
+
+    rows = spark.range(1, 8).select(F.lit(1).alias("athlete_id"), F.col("id"))
+    got = paginate_by_number(rows, [F.col("id")], page=9, page_size=3).orderBy("rank").collect()
+    assert [(r.id, r.page, r.page_count) for r in got] == [(7, 3, 3)]
+    first = paginate_by_number(rows, [F.col("id")], page=0, page_size=3).collect()
+    assert sorted(r.id for r in first) == [1, 2, 3]

@@ -210,21 +210,16 @@ def _decoded_rows(batches, schema):
             yield pa.RecordBatch.from_pylist(out, schema=schema)
 
 
-def cap_files(raw: DataFrame, max_files: int, most_recent: bool = False) -> DataFrame:
-    """Keep each athlete's first (or, with ``most_recent``, last) ``max_files`` files in path order.
+def _plain_path(c: Column) -> Column:
+    return F.regexp_replace(c, r"^file:/+", "/")
 
-    Paths alone are ranked (the binary content column is not read for it)
-    and the rows are restricted with a semi join.
-    """
+
+def cap_files(paths: DataFrame, max_files: int, most_recent: bool = False) -> DataFrame:
+    """Each athlete's first (or, with ``most_recent``, last) ``max_files`` listed paths in path order."""
     athlete = F.regexp_extract("path", r"athlete_id=(\d+)", 1)
-    order = F.col("path").desc() if most_recent else F.col("path").asc()
-    chosen = (
-        raw.select("path", athlete.alias("_athlete"))
-        .withColumn("_rank", F.row_number().over(Window.partitionBy("_athlete").orderBy(order)))
-        .where(F.col("_rank") <= max_files)
-        .select("path")
-    )
-    return raw.join(chosen, "path", "left_semi")
+    order = _plain_path(F.col("path")).desc() if most_recent else _plain_path(F.col("path")).asc()
+    w = Window.partitionBy(athlete).orderBy(order)
+    return paths.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= max_files).drop("_rank")
 
 
 def read_activity_files(spark, path: str, glob: str = "*.fit", max_files: int = 0, most_recent: bool = False):
@@ -249,8 +244,12 @@ def read_activity_files(spark, path: str, glob: str = "*.fit", max_files: int =
         .option("recursiveFileLookup", True)
         .load(path)
     )
+    # The listing includes zero-byte files, which the file source skips; caps apply to the listing.
+    listed = spark.createDataFrame([(p,) for p in raw.inputFiles()], "path string")
     if max_files > 0:
-        raw = cap_files(raw, max_files, most_recent)
+        listed = cap_files(listed, max_files, most_recent)
+        chosen = listed.select(_plain_path(F.col("path")).alias("_p"))
+        raw = raw.join(chosen, _plain_path(F.col("path")) == F.col("_p"), "left_semi")
     decoded = cut_lineage(raw.mapInArrow(partial(_decoded_rows, schema=arrow_schema), FILE_ROW_DDL))
     src = F.regexp_replace(F.url_decode(F.regexp_replace(F.col("path"), r"\+", "%2B")), r"^file:(//)?", "")
     with_src = decoded.withColumn("source_path", src).withColumn(
@@ -260,8 +259,7 @@ def read_activity_files(spark, path: str, glob: str = "*.fit", max_files: int =
         "source_path", "athlete_id", "size_bytes", "modified_at", "decode_error", "file_id", "sessions"
     )
     # Zero-byte files are skipped by the file source: find them from the listing with an anti join.
-    plain = F.regexp_replace(F.col("path"), r"^file:/+", "/")
-    listed = spark.createDataFrame([(p,) for p in raw.inputFiles()], "path string")
+    plain = _plain_path(F.col("path"))
     decoded_paths = decoded.where(F.col("kind") == "file").select(plain.alias("_p"))
     empty = listed.join(decoded_paths, plain == F.col("_p"), "left_anti")
     blanks = empty.select(

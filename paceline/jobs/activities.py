@@ -75,7 +75,9 @@ def quarantine_bad_files(spark: SparkSession, root: str, out: str | None = None)
 def ingest_samples(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Append samples, aligned by name to the declared sample schema, partitioned by UTC year and month.
 
-    Returns the samples appended by this load (the table may hold earlier loads).
+    Each load stamps its rows with a load id, so the rows appended by this load
+    can be read back (files of other loads are skipped by their Parquet
+    statistics) even when the table holds earlier loads.
     """
     out = out or new_work_dir(spark, "activity-records")
     samples = sample_rows(spark, root)
@@ -83,7 +85,7 @@ def ingest_samples(spark: SparkSession, root: str, out: str | None = None) -> Da
     dated = samples.withColumns({"year": F.year(utc).cast("int"), "month": F.month(utc).cast("int")})
     load_id = new_work_dir(spark, "load").rsplit("-", 1)[-1]
     tagged = dated.withColumn("load_id", F.lit(load_id))
-    append_aligned(tagged, out, SAMPLE_TABLE_SCHEMA, ["load_id", "year", "month"])
+    append_aligned(tagged, out, SAMPLE_TABLE_SCHEMA, ["year", "month"])
     stored = spark.read.parquet(out).where(F.col("load_id") == load_id)
     return stored.select(*activity_files.SAMPLE_COLUMNS)
 

@@ -97,9 +97,12 @@ def apply_runs_in_order(
     items: DataFrame,
     overlap_days: int = OVERLAP_DAYS,
     max_rounds: int = 100,
+    only_new: bool = False,
 ) -> DataFrame:
     """The stored table after applying every run of ``items`` in ascending run order.
 
+    With ``only_new`` just the rows the runs add are returned.
+
     Each run adds its items (first occurrence within the run) that start
     strictly after (latest stored start - overlap) and whose id is not stored.
     An item that fails its cutoff starts long before the latest stored start,
@@ -144,7 +147,7 @@ def apply_runs_in_order(
     else:
         raise RuntimeError("feed runs did not settle to a fixed point")
     added = kept.select(*FEED_ACTIVITY_COLUMNS)
-    return added if store is None else store.unionByName(added)
+    return added if (store is None or only_new) else store.unionByName(added)
 
 
 def upsert_runs_in_order(store: DataFrame | None, items: DataFrame, recent_days: int = 30) -> DataFrame:

@@ -3,11 +3,14 @@
 Every stream reads a folder of landed Parquet files with a declared schema,
 bounds each micro-batch with ``maxFilesPerTrigger``, and applies the batch
 merge of :mod:`paceline.operators.sync` in ``foreachBatch``. State lives in
-versioned warehouse tables, not in a shared watermark: the overlap cutoff is
-per athlete, so one athlete's fresh data must never make another athlete's
-backfill late. Each batch publishes its tables with one manifest entry tagged
-with the batch id; a batch replayed after a restart finds its tag and is
-skipped, so no batch is applied twice and none is lost.
+tables, not in a shared watermark: the overlap cutoff is per athlete, so one
+athlete's fresh data must never make another athlete's backfill late. Where
+stored rows never change (new-activity sync) a batch only appends its new
+rows to its own folder, judged against earlier batches, so its cost follows
+the batch, not the table. Where rows are replaced, each batch publishes new
+table versions with one manifest entry tagged with the batch id; a batch
+replayed after a restart finds its tag and is skipped. Either way no batch is
+applied twice and none is lost.
 """
 
 from __future__ import annotations
@@ -17,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from paceline.operators import sync
-from paceline.sinks.warehouse import Warehouse
+from paceline.sinks.warehouse import Warehouse, path_exists
 from paceline.sources import activity_files, feed
 
 STORE = "strava_activities"
@@ -63,16 +66,29 @@ def stream_feed_runs(
     the runs are fetched again. Runs of an athlete must land in folder order.
     """
     wh = Warehouse(spark, warehouse_root)
+    appended = f"{warehouse_root}/{STORE}_appended"
+
+    def stored_rows(before: int | None = None):
+        """Rows appended by earlier batches (all batches when ``before`` is None)."""
+        if not path_exists(spark, appended):
+            return None
+        rows = spark.read.parquet(appended)
+        if before is not None:
+            rows = rows.where(F.col("batch") < before)
+        return rows.drop("batch")
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        if _already_applied(wh, batch_id):
-            return
-        store = wh.read(STORE) if wh.has(STORE) else None
         items = feed.feed_items(batch)
         if recent_days is None:
-            updated = sync.apply_runs_in_order(store, items)
-            wh.publish({STORE: updated}, tag=batch_id)
+            # Stored rows never change in this mode: each batch appends only its new rows, into
+            # its own folder, judged against earlier batches; a replay rewrites the same folder.
+            store = stored_rows(before=batch_id)
+            added = sync.apply_runs_in_order(store, items, only_new=True)
+            added.write.mode("overwrite").parquet(f"{appended}/batch={batch_id:09d}")
+            return
+        if _already_applied(wh, batch_id):
             return
+        store = wh.read(STORE) if wh.has(STORE) else None
         updated = sync.upsert_runs_in_order(store, items, recent_days)
         tables = {STORE: updated}
         if store is not None and wh.has(LAPS):
@@ -85,9 +101,22 @@ def stream_feed_runs(
         wh.publish(tables, tag=batch_id)
 
     _run_stream(spark, source, schema, checkpoint, apply_batch, max_files_per_trigger)
+    if recent_days is None:
+        store = stored_rows()
+        if store is None:
+            return spark.createDataFrame([], schema_of_feed_table())
+        return store.select(*feed.FEED_ACTIVITY_COLUMNS)
     return wh.read(STORE)
 
 
+def schema_of_feed_table() -> str:
+    return (
+        "athlete_id bigint, id bigint, name string, start_date_local string, type string, distance double, "
+        "moving_time bigint, elapsed_time bigint, total_elevation_gain double, end_latlng array<double>, "
+        "max_speed double, average_speed double, average_heartrate double, max_heartrate double, summary_polyline string"
+    )
+
+
 def stream_lap_details(
     spark: SparkSession,
     source: str,

@@ -10,7 +10,7 @@ from paceline.operators import activity_stats, pages, paging, training, unify
 from paceline.sources import activity_files, feed
 from paceline.functions.columns import instant_to_wall_clock
 from paceline.session import cut_lineage, new_work_dir
-from paceline.sinks.tables import append_aligned, replace_table
+from paceline.sinks.tables import append_aligned
 from paceline.sinks.warehouse import Warehouse
 from paceline.sources.landed import read_landed
 
@@ -118,13 +118,13 @@ def build_unified_activities(
     """Build the unified activity table and store it; returns the stored table.
 
     Winners are chosen over both whole sources before any filter, then the
-    table is written as Parquet (under the session's checkpoint folder unless
-    ``out`` is given) so every reader sees the same de-duplicated rows.
+    table is published as a new version in the warehouse at ``out`` (a fresh
+    folder under the session's checkpoint folder by default), so every reader
+    sees the same de-duplicated rows.
     """
-    out = out or new_work_dir(spark, "unified-activities")
-    unified = unified_activities(spark, root, canonical_sports=canonical_sports, tz=tz)
-    replace_table(unified, out)
-    return spark.read.parquet(out)
+    wh = Warehouse(spark, out or new_work_dir(spark, "unified-activities"))
+    wh.publish({"unified_activities": unified_activities(spark, root, canonical_sports=canonical_sports, tz=tz)})
+    return wh.read("unified_activities")
 
 
 def source_breakdown(spark: SparkSession, root: str) -> DataFrame:

@@ -26,9 +26,15 @@ def write_counted(df: DataFrame, path: str, mode: str = "overwrite", partition_b
     return int(obs.get.get("rows", 0) or 0)
 
 
-def replace_table(df: DataFrame, path: str) -> int:
-    """Replace the table at ``path`` with ``df``; returns the row count."""
-    return write_counted(df, path, "overwrite")
+def replace_table(df: DataFrame, warehouse_root: str, name: str) -> int:
+    """Replace table ``name`` of the warehouse at ``warehouse_root`` with ``df``; returns the row count.
+
+    The rows go to a new version folder that one manifest entry publishes, so
+    the previous version stays readable and nothing is deleted.
+    """
+    from paceline.sinks.warehouse import Warehouse
+
+    return Warehouse(df.sparkSession, warehouse_root).publish({name: df})[name]
 
 
 def align_to_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
@@ -74,7 +80,8 @@ def write_json_arrays(df: DataFrame, path: str, order: list[str]) -> DataFrame:
 
     Rows are grouped by their source file (one landed file's worth of rows per
     group) and each group is written by one task into its own partition
-    folder, keyed by a hash of the path. Returns rows per source path.
+    folder, keyed by a hash of the path; only those folders are replaced.
+    Returns rows per source path.
     """
     body = [c for c in df.columns]
     record = F.to_json(F.struct(*body), {"ignoreNullFields": "false"})
@@ -89,5 +96,11 @@ def write_json_arrays(df: DataFrame, path: str, order: list[str]) -> DataFrame:
         F.concat(F.lit("["), F.array_join(F.transform("_rows", lambda r: r["_rec"]), ","), F.lit("]")).alias("value"),
     )
     files = files.repartition("file_key")
-    files.select("file_key", "value").write.mode("overwrite").partitionBy("file_key").text(path)
+    (
+        files.select("file_key", "value")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("file_key")
+        .text(path)
+    )
     return files.select("source_path", "record_count")

@@ -51,3 +51,13 @@ def test_page_number_form_clamps(spark):
     assert [(r.id, r.page, r.page_count) for r in got] == [(7, 3, 3)]
     first = paginate_by_number(rows, [F.col("id")], page=0, page_size=3).collect()
     assert sorted(r.id for r in first) == [1, 2, 3]
+
+
+def test_replace_table_keeps_previous_version(spark):
+    from paceline.sinks.tables import replace_table
+
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    assert replace_table(spark.range(4), root, "t") == 4
+    old = Warehouse(spark, root).table_path("t")
+    assert replace_table(spark.range(2), root, "t") == 2
+    assert Warehouse(spark, root).read("t").count() == 2 and spark.read.parquet(old).count() == 4

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from paceline.operators import activity_stats, pages, paging, training, unify
+from paceline.operators.ranking import row_numbers
 from paceline.sources import activity_files, feed
 from paceline.functions.columns import instant_to_wall_clock
 from paceline.session import cut_lineage, new_work_dir
@@ -214,7 +215,7 @@ def samples_for_activity(spark: SparkSession, root: str, requests: DataFrame | N
         requests = sessions.where(F.col("activity_id").endswith("7")).select("athlete_id", "activity_id")
     found = paging.select_requested(samples, requests, ["athlete_id", "activity_id"])
     order = [F.col("timestamp").asc_nulls_last()] + paging.tie_breakers(found, ["timestamp", "athlete_id", "activity_id"])
-    out = paging.ordered_within(found, ["athlete_id", "activity_id"], order)
+    out = row_numbers(found, ["athlete_id", "activity_id"], order, "seq")
     return out.select(
         "athlete_id",
         "activity_id",

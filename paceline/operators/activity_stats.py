@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from paceline.operators.ranking import row_numbers
 from paceline.functions.columns import (
     METERS_PER_MILE,
     MPS_TO_MPH,
@@ -76,39 +77,29 @@ def feed_monthly(feed: DataFrame) -> DataFrame:
 def downsample_samples(samples: DataFrame, target: int = 500) -> DataFrame:
     """Every k-th sample per activity, k = max(1, floor(n / target)), with channel flags.
 
-    Both windows share the activity partitioning, so there is one shuffle; an
-    activity (one file) is bounded in size even for the heaviest athlete.
+    Positions come from :func:`paceline.operators.ranking.row_numbers`, so a
+    very long (or heavily repeated) activity is numbered across several tasks;
+    the channel flags are a grouped ``bool_or`` over the kept rows, joined back.
     """
-    act = Window.partitionBy("athlete_id", "activity_id")
-    order = act.orderBy(
+    order = [
         F.col("timestamp").asc_nulls_last(),
         F.col("distance").asc_nulls_last(),
         F.col("speed").asc_nulls_last(),
         F.col("heart_rate").asc_nulls_last(),
         F.col("cadence").asc_nulls_last(),
         F.col("altitude").asc_nulls_last(),
-    )
-    numbered = samples.select(
-        "athlete_id",
-        "activity_id",
-        "timestamp",
-        "heart_rate",
-        "speed",
-        "cadence",
-        "altitude",
-        "distance",
-        F.row_number().over(order).alias("rn"),
-        F.count(F.lit(1)).over(act).alias("_n"),
-    )
+    ]
+    rows = samples.select("athlete_id", "activity_id", "timestamp", "heart_rate", "speed", "cadence", "altitude", "distance")
+    numbered = row_numbers(rows, ["athlete_id", "activity_id"], order, "rn", count_name="_n")
     step = F.greatest(F.lit(1).cast("long"), F.floor(F.col("_n") / F.lit(target)).cast("long"))
     kept = numbered.where(F.pmod(F.col("rn") - 1, step) == 0)
-    flags = {
-        "has_heart_rate": "heart_rate",
-        "has_speed": "speed",
-        "has_cadence": "cadence",
-        "has_altitude": "altitude",
-    }
-    return kept.select(
+    flags = kept.groupBy("athlete_id", "activity_id").agg(
+        F.bool_or(F.col("heart_rate").isNotNull()).alias("has_heart_rate"),
+        F.bool_or(F.col("speed").isNotNull()).alias("has_speed"),
+        F.bool_or(F.col("cadence").isNotNull()).alias("has_cadence"),
+        F.bool_or(F.col("altitude").isNotNull()).alias("has_altitude"),
+    )
+    return kept.join(flags, ["athlete_id", "activity_id"]).select(
         "athlete_id",
         "activity_id",
         F.col("rn").cast("long"),
@@ -117,7 +108,10 @@ def downsample_samples(samples: DataFrame, target: int = 500) -> DataFrame:
         "speed",
         "cadence",
         "altitude",
-        *[F.bool_or(F.col(c).isNotNull()).over(act).alias(name) for name, c in flags.items()],
+        "has_heart_rate",
+        "has_speed",
+        "has_cadence",
+        "has_altitude",
     )
 
 

@@ -10,6 +10,8 @@ athlete's history spreads over many tasks.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -139,13 +141,32 @@ def dedupe_dropped_rows(
     canonical_sports: bool = True,
     tz: str = "UTC",
 ) -> DataFrame:
-    """Audit of the de-duplication: every dropped row with the row kept in its place."""
-    ranked = ranked_candidates(union_sources(sessions, feed, tz), canonical_sports)
-    w = Window.partitionBy("athlete_id", "_day", "_sport_key", "_bucket").orderBy(*_winner_order())
-    kept = F.first(F.struct("data_source", "activity_id")).over(w)
+    """Audit of the de-duplication: every dropped row with the row kept in its place.
+
+    The kept row of each group is a ``min_by`` aggregate (combined map-side),
+    joined back to the candidates on the group key; a very large group is then
+    split by adaptive skew-join handling instead of landing in one task.
+    """
+    keys = ["athlete_id", "_day", "_sport_key", "_bucket"]
+    keyed = union_sources(sessions, feed, tz).select("*", *_group_key(canonical_sports))
+    feed_first = F.when(F.col("data_source") == FEED_SOURCE, 0).otherwise(1)
+    order = F.struct(
+        feed_first.alias("f"),
+        F.col("start_time").isNull().alias("tn"),
+        F.col("start_time").alias("t"),
+        F.col("activity_id").isNull().alias("idn"),
+        F.col("activity_id").alias("id"),
+        F.col("data_source").alias("src"),
+    )
+    kept = keyed.groupBy(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)]).agg(
+        F.min_by(F.struct("data_source", "activity_id"), order).alias("_kept")
+    )
+    # The day is NULL for undated rows, so the key is matched NULL-safely.
+    same_group = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_k{i}")) for i, k in enumerate(keys)])
+    joined = keyed.join(kept, same_group)
+    is_kept = (F.col("_kept.data_source") == F.col("data_source")) & F.col("_kept.activity_id").eqNullSafe(F.col("activity_id"))
     return (
-        ranked.withColumn("_kept", kept)
-        .where(F.col("_rank") > 1)
+        joined.where(~is_kept)
         .select(
             "athlete_id",
             "data_source",

@@ -111,7 +111,11 @@ def ordered_within(rows: DataFrame, keys: list[str], order: list[Column], name:
 
 def ordered_head(rows: DataFrame, order: list[Column], n: int = 100) -> DataFrame:
     """Each athlete's first ``n`` rows in order (``n = 0`` keeps all), with ``seq``."""
-    ranked = ordered_within(rows, ["athlete_id"], order + tie_breakers(rows, []))
+    full_order = order + tie_breakers(rows, [])
     if n > 0:
-        ranked = ranked.where(F.col("seq") <= n)
+        ranked = ordered_within(rows, ["athlete_id"], full_order).where(F.col("seq") <= n)
+    else:
+        from paceline.operators.ranking import row_numbers
+
+        ranked = row_numbers(rows, ["athlete_id"], full_order, "seq")
     return ranked.withColumn("seq", F.col("seq").cast("int"))

@@ -21,6 +21,7 @@ from paceline.functions.columns import (
     wall_clock_digits,
     wall_epoch_seconds,
 )
+from paceline.operators.ranking import row_numbers
 from paceline.session import cut_lineage
 from paceline.sources.feed import FEED_ACTIVITY_COLUMNS, feed_items, first_occurrence, latest_detail_landings
 
@@ -158,12 +159,9 @@ def upsert_runs_in_order(store: DataFrame | None, items: DataFrame, recent_days:
     nothing is stored yet); each id keeps its version from the last run in
     which it qualified. No run depends on another, so no loop is needed.
     """
-    firsts = run_firsts(items).withColumns(
-        {
-            "_inst": iso_instant_epoch("start_date_local"),
-            "_first_run": F.min("run").over(Window.partitionBy("athlete_id")),
-        }
-    )
+    firsts = run_firsts(items).withColumn("_inst", iso_instant_epoch("start_date_local"))
+    first_runs = firsts.groupBy("athlete_id").agg(F.min("run").alias("_first_run"))
+    firsts = firsts.join(first_runs, "athlete_id")
     now_epoch = wall_epoch_seconds(feed_run_time("run")) - F.lit(recent_days * _DAY)
     first_run = F.col("_first_run")
     qualifies = F.col("_inst") > now_epoch
@@ -203,10 +201,9 @@ def processed_run_ids(laps: DataFrame, ledger: DataFrame) -> DataFrame:
 def pending_lap_runs(stored: DataFrame, details: DataFrame) -> DataFrame:
     """Stored runs whose laps have not been fetched, newest first."""
     runs = stored.where(is_run()).join(processed_ids(details), ["athlete_id", "id"], "left_anti")
-    w = Window.partitionBy("athlete_id").orderBy(
-        wall_clock_digits("start_date_local").desc_nulls_last(), F.col("id").desc()
-    )
-    return runs.select("athlete_id", "id", "start_date_local", F.row_number().over(w).cast("int").alias("rank"))
+    runs = runs.select("athlete_id", "id", "start_date_local", wall_clock_digits("start_date_local").alias("_wall"))
+    ranked = row_numbers(runs, ["athlete_id"], [F.col("_wall").desc_nulls_last(), F.col("id").desc()], "rank")
+    return ranked.select("athlete_id", "id", "start_date_local", F.col("rank").cast("int"))
 
 
 def lap_ledger(stored: DataFrame, details: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from paceline.functions.columns import round_half_away, week_start
+from paceline.operators.ranking import row_numbers
 from paceline.sources.wellness import LINEAGE_COLUMNS
 
 
@@ -74,16 +75,16 @@ def resting_hr_rolling(daily: DataFrame, days: int = 365) -> DataFrame:
 def vo2max_trend(vo2: DataFrame) -> DataFrame:
     """Readings with a value, oldest first: date, sport as written, value to 1 dp."""
     rows = vo2.where(F.col("vo2MaxValue").isNotNull())
-    w = Window.partitionBy("athlete_id").orderBy(
+    order = [
         F.col("calendarDate").asc_nulls_last(),
         F.col("timestampGmt").asc_nulls_last(),
         F.col("source_path").asc_nulls_last(),
         F.col("sport").asc_nulls_last(),
         F.col("vo2MaxValue").asc_nulls_last(),
-    )
-    return rows.select(
+    ]
+    return row_numbers(rows, ["athlete_id"], order, "seq").select(
         "athlete_id",
-        F.row_number().over(w).cast("int").alias("seq"),
+        F.col("seq").cast("int").alias("seq"),
         F.col("calendarDate").alias("date"),
         "sport",
         round_half_away("vo2MaxValue", 1).alias("vo2_max"),

@@ -158,9 +158,12 @@ def first_n_activity_files(fit_files: DataFrame, fit_records: DataFrame, n: int
     w = Window.partitionBy("athlete_id").orderBy("source_path")
 
     def ranked(paths: DataFrame, kind: str) -> DataFrame:
-        out = paths.withColumn("rank", F.row_number().over(w))
         if n > 0:
-            out = out.where(F.col("rank") <= n)
+            out = paths.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
+        else:
+            from paceline.operators.ranking import row_numbers
+
+            out = row_numbers(paths, ["athlete_id"], [F.col("source_path").asc()], "rank")
         return out.select("athlete_id", F.lit(kind).alias("kind"), F.col("rank").cast("int"), "source_path")
 
     return ranked(readable, "sessions").unionByName(ranked(with_records, "samples"))

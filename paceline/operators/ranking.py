@@ -2,11 +2,17 @@
 
 A row-number window sorts each key's rows in one task, so a key holding a
 large share of the table (one very long activity, or many copies of its
-samples) becomes a single straggler. Here the rows are range-partitioned on
-(key, order) instead: a large key spans several range partitions, each
-partition numbers its own rows, and a small table of per-partition counts
-gives each (key, partition) the number of rows that come before it. Equal
-sort keys always share a range partition, so the numbering is consistent.
+samples) becomes a single straggler. Keys are therefore split in two:
+
+* a partial count per key finds the hot keys, those with more rows than
+  ``hot_rows``; there are at most (table rows / ``hot_rows``) of them, so the
+  set has a proven size bound and is broadcast;
+* ordinary keys take the plain window (one shuffle);
+* hot keys are range-partitioned on (key, order), so a hot key spans several
+  tasks; each range partition numbers its own rows, and a small table of
+  per-partition counts gives each (key, partition) the number of rows before
+  it. Equal sort keys always share a range partition, so the numbering is
+  consistent.
 """
 
 from __future__ import annotations
@@ -15,26 +21,41 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+HOT_ROWS = 5_000_000
+
 
 def row_numbers(df: DataFrame, keys: list[str], order: list[Column], name: str = "rn",
-                partitions: int | None = None, count_name: str | None = None) -> DataFrame:
+                partitions: int | None = None, count_name: str | None = None,
+                hot_rows: int = HOT_ROWS) -> DataFrame:
     """``df`` with ``name`` = position of each row within its key in ``order`` (and optionally the key's row count)."""
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_total"))
+    hot = counts.where(F.col("_total") > hot_rows).withColumn("_hot", F.lit(True))
+    tagged = df.join(F.broadcast(hot), keys, "left")
+    normal = tagged.where(F.col("_hot").isNull()).drop("_hot", "_total")
+    whole = Window.partitionBy(*keys)
+    numbered = normal.withColumn(name, F.row_number().over(whole.orderBy(*order)))
+    if count_name:
+        numbered = numbered.withColumn(count_name, F.count(F.lit(1)).over(whole))
+    spread = _numbered_across_ranges(
+        tagged.where(F.col("_hot").isNotNull()).drop("_hot", "_total"), keys, order, name, partitions, count_name
+    )
+    return numbered.unionByName(spread)
+
+
+def _numbered_across_ranges(df: DataFrame, keys: list[str], order: list[Column], name: str,
+                            partitions: int | None, count_name: str | None) -> DataFrame:
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *[F.col(k) for k in keys], *order).withColumn("_part", F.spark_partition_id())
-    counts = ranged.groupBy(*keys, "_part").agg(F.count(F.lit(1)).alias("_n"))
+    per_part = ranged.groupBy(*keys, "_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(
+    offsets = per_part.select(
         *keys,
         "_part",
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
-        F.sum("_n").over(Window.partitionBy(*keys)).alias("_total"),
+        F.sum("_n").over(Window.partitionBy(*keys)).alias("_key_rows"),
     )
-    local = ranked_locally(ranged, [*keys, "_part"], order)
+    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy(*keys, "_part").orderBy(*order)))
     out = local.join(offsets, [*keys, "_part"]).withColumn(name, F.col("_offset") + F.col("_local"))
     if count_name:
-        out = out.withColumnRenamed("_total", count_name)
-    return out.drop("_part", "_offset", "_local", "_total")
-
-
-def ranked_locally(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
-    return df.withColumn("_local", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+        out = out.withColumn(count_name, F.col("_key_rows"))
+    return out.drop("_part", "_offset", "_local", "_key_rows")

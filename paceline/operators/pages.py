@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paceline.functions.columns import wall_clock_digits
+from paceline.functions.columns import utc_date, wall_clock_digits
 from paceline.operators.paging import date_bounds, paginate, same_text, tie_breakers
 from paceline.sources.wellness import STRESS_MEASURES, snake_case
 
@@ -114,7 +114,7 @@ def page_sessions(
     offset: int = 0,
 ) -> DataFrame:
     rows = sessions.select("athlete_id", *SESSION_PAGE_COLUMNS).where(
-        same_text(F.col("sport"), sport) & date_bounds(F.to_date("start_time"), date_from, date_to)
+        same_text(F.col("sport"), sport) & date_bounds(utc_date("start_time"), date_from, date_to)
     )
     order = _sort_order(rows, sort_by, sort_dir, SESSION_SORT_KEYS, "activity_id")
     return paginate(rows, order, limit, offset, columns=SESSION_PAGE_COLUMNS)

@@ -6,7 +6,7 @@ expressions stay inside whole-stage code generation and run on executors.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Unit factors.
@@ -144,25 +144,37 @@ def iso_instant_epoch(c: Column | str) -> Column:
     return wall_epoch_seconds(wall_clock_digits(c)) - zone_offset_seconds(c)
 
 
-def session_time_zone() -> str:
-    spark = SparkSession.getActiveSession()
-    if spark is None:
-        return "UTC"
-    return spark.conf.get("spark.sql.session.timeZone") or "UTC"
+def utc_wall_clock(ts: Column | str) -> Column:
+    """UTC wall-clock time of an instant as ``timestamp_ntz``, computed from epoch microseconds.
+
+    Arithmetic on ``unix_micros`` does not depend on the session time zone,
+    unlike a cast from ``timestamp`` to ``timestamp_ntz``.
+    """
+    micros = F.unix_micros(col_of(ts))
+    day_us = F.lit(86_400_000_000)
+    days = F.floor(micros / day_us)
+    rest = micros - days * day_us
+    d = F.date_from_unix_date(days.cast("int"))
+    seconds = (F.pmod(rest, F.lit(60_000_000)) / F.lit(1_000_000)).cast("decimal(16,6)")
+    return F.make_timestamp_ntz(
+        F.year(d), F.month(d), F.dayofmonth(d),
+        F.floor(rest / F.lit(3_600_000_000)).cast("int"),
+        F.floor(F.pmod(rest, F.lit(3_600_000_000)) / F.lit(60_000_000)).cast("int"),
+        seconds,
+    )
 
 
 def instant_to_wall_clock(ts: Column | str, tz: str = "UTC") -> Column:
     """Wall-clock time of an instant (``timestamp``) in zone ``tz``, as ``timestamp_ntz``."""
-    local = col_of(ts).cast("timestamp_ntz")
-    session_tz = session_time_zone()
-    if session_tz == tz:
-        return local
-    return F.convert_timezone(F.lit(session_tz), F.lit(tz), local)
+    utc = utc_wall_clock(ts)
+    if tz == "UTC":
+        return utc
+    return F.convert_timezone(F.lit("UTC"), F.lit(tz), utc)
 
 
 def utc_date(ts: Column | str) -> Column:
     """Calendar date of an instant in UTC."""
-    return F.to_date(instant_to_wall_clock(ts, "UTC"))
+    return F.date_from_unix_date(F.floor(F.unix_seconds(col_of(ts)) / F.lit(86400)).cast("int"))
 
 
 def week_start(d: Column | str) -> Column:

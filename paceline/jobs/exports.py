@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paceline.jobs import activities, feed_sync, plans, wellness
+from paceline.functions.columns import utc_wall_clock
 from paceline.operators import catalog, sync, unify
 from paceline.session import new_work_dir
 from paceline.sinks.tables import export_partitioned, write_json_arrays
@@ -57,9 +58,7 @@ def export_sessions(spark: SparkSession, root: str, out: str | None = None, drop
     """
     out = out or new_work_dir(spark, "sessions-export")
     sessions = activities.session_rows(spark, root)
-    utc_start = F.col("start_time").cast("timestamp_ntz") if spark.conf.get("spark.sql.session.timeZone") == "UTC" else (
-        F.convert_timezone(F.lit(spark.conf.get("spark.sql.session.timeZone")), F.lit("UTC"), F.col("start_time").cast("timestamp_ntz"))
-    )
+    utc_start = utc_wall_clock("start_time")
     df = sessions.withColumns(
         {
             partition_column: F.coalesce(F.lower("sport"), F.lit("unknown")),
@@ -81,10 +80,7 @@ def export_samples(spark: SparkSession, root: str, out: str | None = None, drop_
     """
     out = out or new_work_dir(spark, "samples-export")
     samples = activities.sample_rows(spark, root)
-    tz = spark.conf.get("spark.sql.session.timeZone")
-    utc = F.col("timestamp").cast("timestamp_ntz")
-    if tz != "UTC":
-        utc = F.convert_timezone(F.lit(tz), F.lit("UTC"), utc)
+    utc = utc_wall_clock("timestamp")
     df = samples.withColumns({"year": F.year(utc).cast("int"), "month": F.month(utc).cast("int")})
     if drop_undated:
         df = df.where(F.col("timestamp").isNotNull())

@@ -6,7 +6,8 @@ samples) becomes a single straggler. Keys are therefore split in two:
 
 * a partial count per key finds the hot keys, those with more rows than
   ``hot_rows``; there are at most (table rows / ``hot_rows``) of them, so the
-  set has a proven size bound and is broadcast;
+  set has a proven size bound and is broadcast (when there is none, only the
+  plain window below runs);
 * ordinary keys take the plain window (one shuffle);
 * hot keys are range-partitioned on (key, order), so a hot key spans several
   tasks; each range partition numbers its own rows, and a small table of
@@ -30,12 +31,18 @@ def row_numbers(df: DataFrame, keys: list[str], order: list[Column], name: str =
     """``df`` with ``name`` = position of each row within its key in ``order`` (and optionally the key's row count)."""
     counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_total"))
     hot = counts.where(F.col("_total") > hot_rows).withColumn("_hot", F.lit(True))
-    tagged = df.join(F.broadcast(hot), keys, "left")
-    normal = tagged.where(F.col("_hot").isNull()).drop("_hot", "_total")
     whole = Window.partitionBy(*keys)
-    numbered = normal.withColumn(name, F.row_number().over(whole.orderBy(*order)))
-    if count_name:
-        numbered = numbered.withColumn(count_name, F.count(F.lit(1)).over(whole))
+
+    def plain(rows: DataFrame) -> DataFrame:
+        numbered = rows.withColumn(name, F.row_number().over(whole.orderBy(*order)))
+        if count_name:
+            numbered = numbered.withColumn(count_name, F.count(F.lit(1)).over(whole))
+        return numbered
+
+    if hot.isEmpty():
+        return plain(df)
+    tagged = df.join(F.broadcast(hot), keys, "left")
+    numbered = plain(tagged.where(F.col("_hot").isNull()).drop("_hot", "_total"))
     spread = _numbered_across_ranges(
         tagged.where(F.col("_hot").isNotNull()).drop("_hot", "_total"), keys, order, name, partitions, count_name
     )

@@ -61,3 +61,20 @@ def test_replace_table_keeps_previous_version(spark):
     old = Warehouse(spark, root).table_path("t")
     assert replace_table(spark.range(2), root, "t") == 2
     assert Warehouse(spark, root).read("t").count() == 2 and spark.read.parquet(old).count() == 4
+
+
+def test_build_warehouse_rebuilds_one_table_and_keeps_the_rest(spark):
+    import os
+
+    from paceline.jobs.exports import WAREHOUSE_TABLES, build_warehouse
+
+    root = f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    counts = {r.table_name: r.row_count for r in build_warehouse(spark, root, out).collect()}
+    assert set(counts) == set(WAREHOUSE_TABLES)
+    before = dict(Warehouse(spark, out).latest_entry()["tables"])
+    again = {r.table_name: r.row_count for r in build_warehouse(spark, root, out, table="sleep_records").collect()}
+    after = Warehouse(spark, out).latest_entry(refresh=True)["tables"]
+    assert again == counts
+    changed = {name for name in WAREHOUSE_TABLES if before[name] != after[name]}
+    assert changed == {"sleep_records", "unified_activities"}

@@ -10,21 +10,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paceline.llm import bpe, languages, near_duplicates, packing, repeated_passages, secrets
+from paceline.llm.groups import free_name
 from paceline.session import new_work_dir
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents without a language (null text or no letters); ``lang`` becomes the identified one."""
     model = languages.fit_language_model(docs)
-    found = languages.identify_languages(docs, model, prefix="_").where(F.col("_pred") != languages.UNDETERMINED)
-    return found.withColumn("lang", F.col("_pred")).select(*docs.columns)
+    prefix = free_name(docs, "pred").removesuffix("pred") + "_"
+    found = languages.identify_languages(docs, model, prefix=prefix)
+    known = found.where(F.col(f"{prefix}pred") != languages.UNDETERMINED)
+    return known.withColumn("lang", F.col(f"{prefix}pred")).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Of documents that near-duplicate links connect, keep that with the smallest id. Rows of one id stay or go together."""
     classes = near_duplicates.near_duplicates(docs)
-    others = classes.where(~F.col("class_id").eqNullSafe(F.col("doc_id"))).select(F.col("doc_id").alias("_other"))
-    return docs.join(others, docs["doc_id"] == others["_other"], "left_anti")
+    others = classes.where(~F.col("class_id").eqNullSafe(F.col("doc_id"))).select(F.col("doc_id").alias("other"))
+    return docs.join(others, docs["doc_id"] == others["other"], "left_anti")
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

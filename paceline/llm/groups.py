@@ -11,6 +11,14 @@ from pyspark.sql import functions as F
 from paceline.session import cut_lineage
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores before it until no column of ``df`` is called so."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def whole_groups(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
     """One frame per group, for partitions sorted by ``keys``; holds one batch and one group at a time."""
     rest = None

@@ -19,6 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paceline.llm.groups import free_name
 from paceline.llm.shingles import slices, word_hashes
 
 UNDETERMINED = "und"
@@ -166,7 +167,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = S
     Adds ``<prefix>pred`` (``und`` if the text is null, has no letter, or the
     model knows no language), ``<prefix>score`` (the share of words with letters
     in that language's spans; 0 for ``und``) and ``<prefix>spans`` (language,
-    first word, number of words). Ties go to the first language by name.
+    first word, number of words), in place of columns of these names. Ties go
+    to the first language by name.
     """
     import pickle
 
@@ -203,5 +205,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = S
         frame["spans"] = [[dict(zip(("lang", "first_word", "n_words"), s, strict=True)) for s in spans] for spans in frame["spans"]]
         return frame
 
-    found = docs.withColumn("_found", identify(F.col(text_column)))
-    return found.select(*docs.columns, *(F.col(f"_found.{c}").alias(f"{prefix}{c}") for c in ("pred", "score", "spans")))
+    kept = [c for c in docs.columns if c.lower() not in {f"{prefix}{n}".lower() for n in ("pred", "score", "spans")}]
+    result = free_name(docs, "found")
+    found = docs.withColumn(result, identify(F.col(text_column)))
+    return found.select(*kept, *(F.col(result)[c].alias(f"{prefix}{c}") for c in ("pred", "score", "spans")))

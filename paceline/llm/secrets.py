@@ -14,6 +14,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paceline.llm.groups import free_name
 from paceline.session import cut_lineage
 
 LEAST_LENGTH = 16
@@ -131,14 +132,15 @@ def scan_secrets(docs: DataFrame, findings: DataFrame | None = None, least_score
 
 def redact_secrets(docs: DataFrame, mask: str = "[secret]", id_column: str = "doc_id", text_column: str = "text", **options) -> DataFrame:
     """``docs`` with every secret in its texts replaced by ``mask``; all rows and other columns stay."""
+    doc, found_secrets = free_name(docs, "doc"), free_name(docs, "secrets")
     secrets = (
         scan_secrets(docs, id_column=id_column, text_column=text_column, **options)
-        .groupBy(F.col(id_column).alias("_doc"))
-        .agg(F.collect_set("secret").alias("_secrets"))  # bounded by the texts of one id
+        .groupBy(F.col(id_column).alias(doc))
+        .agg(F.collect_set("secret").alias(found_secrets))  # bounded by the texts of one id
     )
     longest_first = F.transform(
-        F.sort_array(F.transform("_secrets", lambda s: F.struct(F.length(s).alias("n"), s.alias("s"))), asc=False), lambda x: x["s"]
+        F.sort_array(F.transform(found_secrets, lambda s: F.struct(F.length(s).alias("n"), s.alias("s"))), asc=False), lambda x: x["s"]
     )
     clean = F.aggregate(longest_first, F.col(text_column), lambda text, s: F.replace(text, s, F.lit(mask)))
-    found = docs.join(secrets, docs[id_column].eqNullSafe(secrets["_doc"]), "left")
-    return found.withColumn(text_column, F.when(F.col("_secrets").isNull(), F.col(text_column)).otherwise(clean)).select(*docs.columns)
+    found = docs.join(secrets, docs[id_column].eqNullSafe(secrets[doc]), "left")
+    return found.withColumn(text_column, F.when(F.col(found_secrets).isNull(), F.col(text_column)).otherwise(clean)).select(*docs.columns)

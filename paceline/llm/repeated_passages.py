@@ -17,7 +17,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from paceline.llm.groups import free_name
 from paceline.llm.shingles import Words, mix, slices, word_hashes
+from paceline.session import cut_lineage
 
 # Words that decide on a border, and how many of the 2^4 values of their bits make one: a chunk has about 4 words.
 GEAR_WORDS = 4
@@ -81,9 +83,13 @@ def find_repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS, id_c
     """
     docs = docs.select(docs[id_column].alias("doc"), docs[text_column].alias("text")).where("doc is not null")
     chunks = _chunks(docs)
-    repeated = chunks.groupBy("digest").agg(F.min("doc").alias("first_doc"), F.max("doc").alias("last_doc"))
+    # Kept apart from the join, so that Spark can split a digest that very many documents hold.
+    repeated = cut_lineage(
+        chunks.groupBy("digest").agg(F.min("doc").alias("first_doc"), F.max("doc").alias("last_doc"))
+        .where("first_doc < last_doc").drop("last_doc")
+    )
     repeats = (
-        chunks.join(repeated.where("first_doc < last_doc").drop("last_doc"), "digest").where("first_doc < doc")
+        chunks.join(repeated, "digest").where("first_doc < doc")
         .select("doc", "first_word", "n_words", "first_doc")
     )
     order = Window.partitionBy("doc").orderBy("first_word")
@@ -122,18 +128,19 @@ def remove_repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS, id
 
     Other texts and all other columns stay as they are.
     """
+    doc, cuts = free_name(docs, "doc"), free_name(docs, "cuts")
     spans = (
         find_repeated_passages(docs, least_words, id_column, text_column)
-        .groupBy(F.col(id_column).alias("_doc"))
-        .agg(F.collect_list(F.struct("first_word", "n_words")).alias("_spans"))  # bounded by the length of one text
+        .groupBy(F.col(id_column).alias(doc))
+        .agg(F.collect_list(F.struct("first_word", "n_words")).alias(cuts))  # bounded by the length of one text
     )
-    found = docs.join(spans, docs[id_column] == spans["_doc"], "left")
+    found = docs.join(spans, docs[id_column] == spans[doc], "left")
 
     @F.pandas_udf("string")
     def without(texts: pd.Series, cuts: pd.Series) -> pd.Series:
         return pd.Series([_without(t, c) for t, c in zip(texts, cuts, strict=True)])
 
-    changed = found.where("_spans is not null").withColumn(text_column, without(F.col(text_column), F.col("_spans")))
+    changed = found.where(F.col(cuts).isNotNull()).withColumn(text_column, without(F.col(text_column), F.col(cuts)))
     return (
-        found.where("_spans is null").unionByName(changed.where(F.length(F.col(text_column)) > 0)).select(*docs.columns)
+        found.where(F.col(cuts).isNull()).unionByName(changed.where(F.length(F.col(text_column)) > 0)).select(*docs.columns)
     )

@@ -21,11 +21,13 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
+from paceline.llm.groups import limit_batches
+
 # White space as the tokenizers' patterns know it; Python's own \s also holds \x1c to \x1f.
 WHITE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _SEPARATORS = re.compile("[\x1c-\x1f]")
 # Fragments kept in memory by a worker; the memory starts anew beyond it.
-REMEMBERED_FRAGMENTS = 1_000_000
+REMEMBERED_FRAGMENTS = 500_000
 # The longest fragment that is remembered; longer ones are encoded each time.
 LONGEST_REMEMBERED = 64
 
@@ -161,5 +163,5 @@ def encode_documents(docs: DataFrame, path: str, id_column: str = "doc_id", text
                 "decoded_sha256": [hashlib.sha256(own.decode(ids).encode()).hexdigest() for ids in encoded],
             })
 
-    rows = docs.select(docs[id_column].alias("id"), docs[text_column].alias("text"))
+    rows = limit_batches(docs.select(docs[id_column].alias("id"), docs[text_column].alias("text")))
     return rows.mapInPandas(digests, f"`{id_column}` {id_type}, n_tokens long, ids_sha256 string, decoded_sha256 string")

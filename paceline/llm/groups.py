@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from paceline.session import cut_lineage
 
+TEXTS_PER_BATCH = 2000
+
 
 def free_name(df: DataFrame, name: str) -> str:
     """``name``, with underscores before it until no column of ``df`` is called so."""
@@ -19,6 +21,18 @@ def free_name(df: DataFrame, name: str) -> str:
     return name
 
 
+def limit_batches(df: DataFrame, rows: int = TEXTS_PER_BATCH) -> DataFrame:
+    """``df``, with the session's Arrow batches held to ``rows`` rows at most.
+
+    Whole texts can be long, and each Python worker holds a batch several times over.
+    """
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    now = int(df.sparkSession.conf.get(key))
+    if now <= 0 or now > rows:
+        df.sparkSession.conf.set(key, rows)
+    return df
+
+
 def whole_groups(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
     """One frame per group, for partitions sorted by ``keys``; holds one batch and one group at a time."""
     rest = None

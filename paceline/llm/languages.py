@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paceline.llm.groups import free_name
+from paceline.llm.groups import free_name, limit_batches
 from paceline.llm.shingles import slices, word_hashes
 
 UNDETERMINED = "und"
@@ -27,7 +27,9 @@ UNDETERMINED = "und"
 TRAINING_DOCUMENTS = 5000
 # What a change of language between two words costs, in natural-log units.
 SWITCH_PENALTY = 12.0
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 500_000
+# Words whose paths are found together, about.
+WORDS_TOGETHER = 1_000_000
 # Unicode ranges of scripts: first code point of each, up to the next entry's.
 SCRIPTS = [
     (0x0000, "latin"), (0x0370, "greek"), (0x0400, "cyrillic"), (0x0530, "armenian"), (0x0590, "hebrew"),
@@ -44,7 +46,8 @@ def script_of(letter: str) -> str:
 
 
 def letters_of(word: str) -> str:
-    return "".join(c for c in word.lower() if c.isalpha())
+    word = word.lower()
+    return word if word.isalpha() else "".join(filter(str.isalpha, word))
 
 
 def trigrams(letters: str) -> list[str]:
@@ -57,41 +60,51 @@ class LanguageModel:
     """Trigram log-probabilities per language, and the languages seen in each script."""
 
     languages: list[str]
-    trigrams: dict[str, np.ndarray]
-    unseen: np.ndarray
+    trigrams: dict[str, int]
+    table: np.ndarray  # a row per trigram; the last is for unseen ones
     scripts: dict[str, np.ndarray]
-    version: int = 0
     _places: dict[int, int] = field(default_factory=dict, repr=False)
     _scores: np.ndarray | None = field(default=None, repr=False)
 
-    def word_score(self, word: str) -> np.ndarray:
-        """One log-likelihood per language; zeros for a word without letters or in an unknown script."""
-        letters = letters_of(word)
-        candidates = self.scripts.get(script_of(letters[0])) if letters else None
-        if candidates is None:
-            return np.zeros(len(self.languages))
-        total = sum(self.trigrams.get(t, self.unseen) for t in trigrams(letters))
-        return np.where(candidates, total, total.min() - SWITCH_PENALTY)
+    def word_scores(self, words: list[str]) -> np.ndarray:
+        """For each word a log-likelihood per language, then 1 if it has letters.
+
+        Words without letters, or in a script that no language uses, score alike for all.
+        """
+        out = np.zeros((len(words), len(self.languages) + 1), dtype=np.float32)
+        grams, starts, known, allowed = [], [], [], []
+        unseen, place_of = len(self.table) - 1, self.trigrams.get
+        for i, word in enumerate(words):
+            if not (letters := letters_of(word)):
+                continue
+            out[i, -1] = 1
+            if (candidates := self.scripts.get(script_of(letters[0]))) is not None:
+                known.append(i)
+                allowed.append(candidates)
+                starts.append(len(grams))
+                grams += [place_of(gram, unseen) for gram in trigrams(letters)]
+        if known:
+            total = np.add.reduceat(self.table[grams], starts, axis=0)
+            out[known, :-1] = np.where(allowed, total, total.min(axis=1, keepdims=True) - SWITCH_PENALTY)
+        return out
 
     def scores(self, hashes: np.ndarray, word_at) -> tuple[np.ndarray, np.ndarray]:
         """Scores of distinct words, remembered by hash, and whether each has letters."""
         if self._scores is None or len(self._places) + len(hashes) > len(self._scores):
             self._places = {}
             self._scores = np.zeros((max(REMEMBERED_WORDS, 2 * len(hashes)), len(self.languages) + 1), dtype=np.float32)
-        places = self._places
-        for i, h in enumerate(hashes.tolist()):
-            if h not in places:
-                word = word_at(i)
-                self._scores[len(places)] = [*self.word_score(word), bool(letters_of(word))]
-                places[h] = len(places)
-        found = self._scores[np.fromiter(map(places.__getitem__, hashes.tolist()), dtype=np.int64, count=len(hashes))]
+        places, keys = self._places, hashes.tolist()
+        new = [i for i, h in enumerate(keys) if h not in places]
+        self._scores[len(places):len(places) + len(new)] = self.word_scores([word_at(i) for i in new])
+        places.update(zip([keys[i] for i in new], range(len(places), len(places) + len(new)), strict=True))
+        found = self._scores[[places[h] for h in keys]]
         return found[:, :-1], found[:, -1] > 0
 
 
 def fit_language_model(labelled: DataFrame, sample_size: int = TRAINING_DOCUMENTS, text_column: str = "text",
                        lang_column: str = "lang") -> LanguageModel:
     """Fit on about ``sample_size`` of the labelled texts, chosen by hash. Rows without text or language are left out."""
-    rows = labelled.select(F.col(text_column).alias("text"), F.col(lang_column).alias("lang")).where(
+    rows = limit_batches(labelled).select(F.col(text_column).alias("text"), F.col(lang_column).alias("lang")).where(
         "text is not null and lang is not null"
     )
     share = min(1.0, sample_size / max(1, rows.count()))
@@ -122,7 +135,7 @@ def fit_language_model(labelled: DataFrame, sample_size: int = TRAINING_DOCUMENT
     # A language uses a script if at least one in 1000 of its words does.
     used = scripts.to_numpy() >= 0.001 * scripts.to_numpy().sum(axis=0)
     return LanguageModel(
-        languages, dict(zip(grams.index, table, strict=True)), np.log(1 / totals),
+        languages, {gram: i for i, gram in enumerate(grams.index)}, np.vstack([table, np.log(1 / totals)]),
         {s: u for s, u in zip(scripts.index, used, strict=True) if u.any()},
     )
 
@@ -136,7 +149,7 @@ def best_paths(scores: np.ndarray, bounds: np.ndarray, penalty: float = SWITCH_P
     active = np.searchsorted(-lengths, -np.arange(longest), side="left")
     back = np.zeros(scores.shape, dtype=np.int16)
     states = np.arange(scores.shape[1], dtype=np.int16)
-    total = np.zeros((len(starts), scores.shape[1]))
+    total = np.zeros((len(starts), scores.shape[1]), dtype=np.float64)
     for t in range(longest):
         now = starts[:active[t]] + t
         own = total[:active[t]]
@@ -153,6 +166,17 @@ def best_paths(scores: np.ndarray, bounds: np.ndarray, penalty: float = SWITCH_P
     return path
 
 
+def _summary(names: list[str], labels: np.ndarray, counted: np.ndarray) -> tuple[str, float, list[dict]]:
+    """The main language of a text, its share of the words with letters, and the spans."""
+    if not counted.any():
+        return UNDETERMINED, 0.0, []
+    shares = np.bincount(labels[counted], minlength=len(names)) / counted.sum()
+    starts = np.append(0, np.flatnonzero(labels[1:] != labels[:-1]) + 1)
+    ends = np.append(starts[1:], len(labels))
+    spans = [{"lang": names[labels[a]], "first_word": int(a), "n_words": int(b - a)} for a, b in zip(starts, ends, strict=True)]
+    return names[int(shares.argmax())], float(shares.max()), spans
+
+
 @functools.lru_cache(maxsize=2)
 def _kept_model(pickled: bytes) -> LanguageModel:
     import pickle
@@ -176,13 +200,20 @@ def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = S
 
     @F.pandas_udf("pred string, score double, spans array<struct<lang string, first_word int, n_words int>>")
     def identify(texts: pd.Series) -> pd.DataFrame:
-        own, out = _kept_model(pickled), []
+        own, out, held = _kept_model(pickled), [], []
         names = own.languages
-        for _, run in slices(texts.tolist()):
+
+        def settle() -> None:
+            """Find the paths of the texts held so far; the more texts take a step together, the fewer steps."""
+            scores = np.concatenate([h[0] for h in held])
+            counted = np.concatenate([h[1] for h in held])
+            bounds = np.concatenate([[0], np.cumsum(np.concatenate([h[2] for h in held]))])
+            path = best_paths(scores, bounds, penalty)
+            out.extend(_summary(names, path[a:b], counted[a:b]) for a, b in zip(bounds[:-1], bounds[1:], strict=True))
+            held.clear()
+
+        for _, run in slices(texts.tolist()) if names else ():
             words = word_hashes(run)
-            if not names or not len(words.hashes):
-                out += [(UNDETERMINED, 0.0, [])] * len(run)
-                continue
             distinct, first, inverse = np.unique(words.hashes, return_index=True, return_inverse=True)
             text_of = np.searchsorted(words.bounds, first, side="right") - 1
 
@@ -190,22 +221,17 @@ def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = S
                 return run[text_of[i]][words.starts[first[i]]:words.ends[first[i]]].decode("utf-8", "ignore")
 
             scores, lettered = own.scores(distinct, word_at)
-            path, has_letters = best_paths(scores[inverse], words.bounds, penalty), lettered[inverse]
-            for i in range(len(run)):
-                labels, counted = path[words.of(i)], has_letters[words.of(i)]
-                if not counted.any():
-                    out.append((UNDETERMINED, 0.0, []))
-                    continue
-                shares = np.bincount(labels[counted], minlength=len(names)) / counted.sum()
-                starts = np.flatnonzero(np.diff(labels, prepend=-1))
-                ends = np.append(starts[1:], len(labels))
-                spans = [(names[labels[a]], int(a), int(b - a)) for a, b in zip(starts, ends, strict=True)]
-                out.append((names[int(shares.argmax())], float(shares.max()), spans))
+            held.append((scores[inverse], lettered[inverse], np.diff(words.bounds)))
+            if sum(len(h[0]) for h in held) >= WORDS_TOGETHER:
+                settle()
+        if held:
+            settle()
+        out = out or [(UNDETERMINED, 0.0, [])] * len(texts)
         frame = pd.DataFrame(out, columns=["pred", "score", "spans"])
-        frame["spans"] = [[dict(zip(("lang", "first_word", "n_words"), s, strict=True)) for s in spans] for spans in frame["spans"]]
         return frame
 
     kept = [c for c in docs.columns if c.lower() not in {f"{prefix}{n}".lower() for n in ("pred", "score", "spans")}]
-    result = free_name(docs, "found")
-    found = docs.withColumn(result, identify(F.col(text_column)))
+    result = free_name(limit_batches(docs), "found")
+    # Not to be run again for a filter on its result.
+    found = docs.withColumn(result, identify.asNondeterministic()(F.col(text_column)))
     return found.select(*kept, *(F.col(result)[c].alias(f"{prefix}{c}") for c in ("pred", "score", "spans")))

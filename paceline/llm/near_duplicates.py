@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paceline.llm.groups import connected_components, whole_groups
+from paceline.llm.groups import connected_components, limit_batches, whole_groups
 from paceline.llm.shingles import (
     SHINGLE_WORDS,
     band_hashes,
@@ -118,7 +118,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, recall: float = 0.9
     empty texts match nothing. Repeated rows count as copies; other columns are left out.
     """
     bands, rows = choose_bands(threshold, recall)
-    docs = docs.select(docs[id_column].alias("doc"), docs[text_column].alias("text"))
+    docs = limit_batches(docs.select(docs[id_column].alias("doc"), docs[text_column].alias("text")))
     prints = cut_lineage(_fingerprints(docs, bands, rows, ngram_words))
     texts = cut_lineage(
         prints.where("set_key is not null").groupBy("set_key")

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from paceline.llm.groups import free_name
+from paceline.llm.groups import free_name, limit_batches
 from paceline.llm.shingles import Words, mix, slices, word_hashes
 from paceline.session import cut_lineage
 
@@ -81,7 +81,7 @@ def find_repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS, id_c
     smallest id keeps a passage. Rows of one id count as one document; texts that are
     null or without words, and documents without an id, have no repeats.
     """
-    docs = docs.select(docs[id_column].alias("doc"), docs[text_column].alias("text")).where("doc is not null")
+    docs = limit_batches(docs.select(docs[id_column].alias("doc"), docs[text_column].alias("text")).where("doc is not null"))
     chunks = _chunks(docs)
     # Kept apart from the join, so that Spark can split a digest that very many documents hold.
     repeated = cut_lineage(

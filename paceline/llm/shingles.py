@@ -15,7 +15,7 @@ import numpy as np
 
 SHINGLE_WORDS = 5
 # Texts are hashed together up to about this many bytes at a time.
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 1_000_000
 
 _WORD_BYTES = bytes(
     b + 32 if 0x41 <= b <= 0x5A else b if b >= 0x80 or 0x30 <= b <= 0x39 or 0x61 <= b <= 0x7A else 0 for b in range(256)
@@ -66,7 +66,7 @@ def word_hashes(texts: list[bytes]) -> Words:
     inside = raw != 0
     edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
     starts, ends = edges[::2], edges[1::2]
-    size = 1 << max(22, (len(raw) - 1).bit_length())
+    size = 1 << max(20, (len(raw) - 1).bit_length())
     up, down = _powers(size)
     sums = np.cumsum(_byte_values()[raw] * up[: len(raw)])
     hashes = mix((sums[ends - 1] - sums[starts - 1]) * down[starts])

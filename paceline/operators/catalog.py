@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,10 +22,16 @@ def catalog(datasets: list[Dataset]) -> DataFrame:
     """One row per dataset: counts, column count and the first six column names.
 
     Each dataset contributes a one-row aggregate; the union runs as one job.
+    Datasets whose tables do not exist are left out.
     """
     parts = []
     for d in datasets:
-        df = d.build()
+        try:
+            df = d.build()
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            continue
         parts.append(
             df.agg(F.count(F.lit(1)).alias("record_count")).select(
                 F.lit(d.slug).alias("slug"),

@@ -22,6 +22,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from paceline.session import cut_lineage
+
 HOT_ROWS = 5_000_000
 
 
@@ -53,6 +55,8 @@ def _numbered_across_ranges(df: DataFrame, keys: list[str], order: list[Column],
                             partitions: int | None, count_name: str | None) -> DataFrame:
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *[F.col(k) for k in keys], *order).withColumn("_part", F.spark_partition_id())
+    # Both uses below must see the same partitions; planned apart, they would be ranged apart.
+    ranged = cut_lineage(ranged)
     per_part = ranged.groupBy(*keys, "_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_part.select(

@@ -97,7 +97,6 @@ def apply_runs_in_order(
     store: DataFrame | None,
     items: DataFrame,
     overlap_days: int = OVERLAP_DAYS,
-    max_rounds: int = 100,
     only_new: bool = False,
 ) -> DataFrame:
     """The stored table after applying every run of ``items`` in ascending run order.
@@ -109,7 +108,8 @@ def apply_runs_in_order(
     An item that fails its cutoff starts long before the latest stored start,
     so it never raises that maximum; the running maximum of first appearances
     is therefore the exact cutoff except when a repeated id changed its start,
-    which the fixed-point loop corrects.
+    which the loop corrects: it ends when no run's cutoff changes. A run's cutoff
+    depends on earlier runs only, so that takes no more rounds than there are runs.
     """
     store = store.select(*FEED_ACTIVITY_COLUMNS) if store is not None else None
     firsts = run_firsts(items).withColumn("_wall", wall_clock_digits("start_date_local")).withColumn(
@@ -129,11 +129,17 @@ def apply_runs_in_order(
     candidates = firsts.withColumn("_first_seen", F.row_number().over(first_run_of_id) == 1)
     contributing = candidates.where("_first_seen")
 
-    for _ in range(max_rounds):
+    previous = None
+    while True:
         per_run = runs.join(
             contributing.groupBy("athlete_id", "run").agg(F.max("_wall").alias("_run_max")), ["athlete_id", "run"], "left"
         )
-        before = _running_max_before(per_run, store_max)
+        before = cut_lineage(_running_max_before(per_run, store_max).select("athlete_id", "run", "_before"))
+        if previous is not None:
+            earlier = previous.withColumnRenamed("_before", "_earlier")
+            same = F.col("_before").eqNullSafe(F.col("_earlier"))
+            if before.join(earlier, ["athlete_id", "run"]).where(~same).isEmpty():
+                break
         cutoff = F.when(F.col("_before").isNotNull(), wall_epoch_seconds("_before") - F.lit(overlap_days * _DAY))
         judged = candidates.join(before, ["athlete_id", "run"]).withColumn("_cutoff", cutoff)
         passing = judged.where(F.col("_cutoff").isNull() | (F.col("_inst") > F.col("_cutoff")))
@@ -141,12 +147,9 @@ def apply_runs_in_order(
             first_occurrence(passing.drop("_cutoff"), ["athlete_id", "id"], ["run", "source_path", "pos"])
         )
         # Exact unless a kept repeat of an id (not its first appearance) raised the running maximum.
-        raised = kept.where(~F.col("_first_seen") & (F.col("_wall") > F.col("_before")))
-        if raised.isEmpty():
+        if previous is None and kept.where(~F.col("_first_seen") & (F.col("_wall") > F.col("_before"))).isEmpty():
             break
-        contributing = kept.drop("_before")
-    else:
-        raise RuntimeError("feed runs did not settle to a fixed point")
+        contributing, previous = kept.drop("_before"), before
     added = kept.select(*FEED_ACTIVITY_COLUMNS)
     return added if (store is None or only_new) else store.unionByName(added)
 

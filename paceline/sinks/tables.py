@@ -7,10 +7,15 @@ footers (Spark answers a column-less count from metadata).
 
 from __future__ import annotations
 
+import functools
+import operator
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from paceline.session import cut_lineage
+
 
 def write_counted(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None,
                   fmt: str = "parquet", options: dict | None = None) -> int:
@@ -69,10 +74,17 @@ def export_partitioned(df: DataFrame, path: str, partition_by: list[str]) -> Dat
     """
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     if partition_by:
+        values = [F.when(F.col(c).cast("string") != "", F.col(c)).alias(f"_{c}") for c in partition_by]
+        written = cut_lineage(df.select(*values).distinct())
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     ordered = T.StructType([f for f in df.schema.fields if f.name not in partition_by] + [df.schema[c] for c in partition_by])
-    return partition_counts(df.sparkSession, path, ordered, partition_by)
+    counts = partition_counts(df.sparkSession, path, ordered, partition_by)
+    if not partition_by:
+        return counts
+    # The folder may hold partitions of earlier exports.
+    same = functools.reduce(operator.and_, (F.col(c).eqNullSafe(F.col(f"_{c}")) for c in partition_by))
+    return counts.join(written, same, "left_semi")
 
 
 def write_json_arrays(df: DataFrame, path: str, order: list[str]) -> DataFrame:

@@ -15,8 +15,13 @@ from paceline.session import new_work_dir
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents without a language (null text or no letters); ``lang`` becomes the identified one."""
+    """Drop documents without a language (null text or no letters); ``lang`` becomes the identified one.
+
+    If no document has a language to learn from, all with letters stay as they are.
+    """
     model = languages.fit_language_model(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     prefix = free_name(docs, "pred").removesuffix("pred") + "_"
     found = languages.identify_languages(docs, model, prefix=prefix)
     known = found.where(F.col(f"{prefix}pred") != languages.UNDETERMINED)

@@ -27,9 +27,9 @@ UNDETERMINED = "und"
 TRAINING_DOCUMENTS = 5000
 # What a change of language between two words costs, in natural-log units.
 SWITCH_PENALTY = 12.0
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 200_000
 # Words whose paths are found together, about.
-WORDS_TOGETHER = 1_000_000
+WORDS_TOGETHER = 500_000
 # Unicode ranges of scripts: first code point of each, up to the next entry's.
 SCRIPTS = [
     (0x0000, "latin"), (0x0370, "greek"), (0x0400, "cyrillic"), (0x0530, "armenian"), (0x0590, "hebrew"),
@@ -177,7 +177,7 @@ def _summary(names: list[str], labels: np.ndarray, counted: np.ndarray) -> tuple
     return names[int(shares.argmax())], float(shares.max()), spans
 
 
-@functools.lru_cache(maxsize=2)
+@functools.lru_cache(maxsize=1)
 def _kept_model(pickled: bytes) -> LanguageModel:
     import pickle
 

@@ -16,6 +16,7 @@ from pyspark.sql.window import Window
 
 from paceline.functions.columns import (
     detail_file_activity_id,
+    feed_run_folder,
     feed_run_time,
     iso_instant_epoch,
     wall_clock_digits,
@@ -63,9 +64,9 @@ def upsert_recent(stored: DataFrame, incoming: DataFrame, now: str, recent_days:
 
 
 def split_last_run(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Feed items of each athlete's runs except the last, and of the last run alone."""
+    """Feed items of each athlete's runs except the last, and of the last run alone, which may have brought nothing."""
     items = feed_items(pages)
-    last = items.groupBy("athlete_id").agg(F.max("run").alias("_last"))
+    last = pages.groupBy("athlete_id").agg(F.max(feed_run_folder("source_path")).alias("_last"))
     tagged = items.join(last, "athlete_id")
     earlier = tagged.where(F.col("run") < F.col("_last")).drop("_last")
     newest = tagged.where(F.col("run") == F.col("_last")).drop("_last")

@@ -3,8 +3,10 @@ WITH items AS (
     SELECT athlete_id, source_path, regexp_extract(source_path, '(sync-[^/]+)', 1) AS run, u.pos, u.a
     FROM feed_pages,
          LATERAL (SELECT unnest(raw_activities) AS a, unnest(range(1, len(raw_activities) + 1)) AS pos) AS u
+), runs AS (
+    SELECT athlete_id, max(regexp_extract(source_path, '(sync-[^/]+)', 1)) AS last_run FROM feed_pages GROUP BY athlete_id
 ), valid AS (
-    SELECT *, max(run) OVER (PARTITION BY athlete_id) AS last_run FROM items WHERE a IS NOT NULL AND a.id IS NOT NULL
+    SELECT * FROM items JOIN runs USING (athlete_id) WHERE a IS NOT NULL AND a.id IS NOT NULL
 ), stored AS (
     SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY athlete_id, a.id ORDER BY source_path, pos) AS rk
                    FROM valid WHERE run < last_run) WHERE rk = 1

@@ -50,6 +50,18 @@ def test_overlap_cutoff_and_pending_runs(spark):
     assert [(r.workout_id, r.lap_count) for r in ledger] == [(200, 0)]
 
 
+def test_an_empty_last_run_leaves_earlier_runs_stored(spark):
+    landed = pages(spark, [
+        ("sync-2024-04-10T120000-00000001", [item(200, "2024-04-10T07:00:00Z")]),
+        ("sync-2024-04-12T120000-00000002", [item(150, "2024-01-05T07:00:00Z")]),
+        ("sync-2024-04-14T120000-00000003", []),
+    ])
+    earlier, newest = sync.split_last_run(landed)
+    assert newest.count() == 0
+    merged = sync.merge_new_activities(sync.scan_items(earlier), sync.scan_items(newest))
+    assert sorted(r.id for r in merged.collect()) == [150, 200]
+
+
 def test_late_arrival_and_upsert(spark):
     stored = feed.feed_page_scan(pages(spark, [("sync-2024-04-10T120000-00000001", [item(200, "2024-04-10T07:00:00Z")])]))
     late = feed.feed_page_scan(pages(spark, [("sync-2024-04-12T120000-00000002", [item(150, "2024-04-05T07:00:00Z")])]))

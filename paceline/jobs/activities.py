@@ -13,7 +13,7 @@ from paceline.functions.columns import instant_to_wall_clock
 from paceline.session import cut_lineage, new_work_dir
 from paceline.sinks.tables import append_aligned
 from paceline.sinks.warehouse import Warehouse
-from paceline.sources.landed import read_landed
+from paceline.sources.landed import if_landed, read_landed
 
 DEFAULT_AS_OF = "2024-12-31"
 
@@ -106,11 +106,17 @@ def feed_lap_scan(spark: SparkSession, root: str) -> DataFrame:
     return feed.feed_lap_scan(read_landed(spark, root, "feed_details"))
 
 
+def activity_sources(spark: SparkSession, root: str) -> tuple[DataFrame | None, DataFrame | None]:
+    """Sessions of activity files and feed activities; one of them may be absent (None), both absent is an error."""
+    feed_rows = if_landed(lambda: feed_page_scan(spark, root))
+    if feed_rows is None:
+        return session_rows(spark, root), None
+    return if_landed(lambda: session_rows(spark, root)), feed_rows
+
+
 def unified_activities(spark: SparkSession, root: str, canonical_sports: bool = False, tz: str = "UTC") -> DataFrame:
     """Unified activities computed from the landed activity files and feed pages."""
-    return unify.build_unified_activities(
-        session_rows(spark, root), feed_page_scan(spark, root), canonical_sports=canonical_sports, tz=tz
-    )
+    return unify.build_unified_activities(*activity_sources(spark, root), canonical_sports=canonical_sports, tz=tz)
 
 
 def build_unified_activities(
@@ -135,7 +141,7 @@ def source_breakdown(spark: SparkSession, root: str) -> DataFrame:
 
 def dedupe_dropped_rows(spark: SparkSession, root: str, canonical_sports: bool = True) -> DataFrame:
     """Every activity the de-duplication dropped, with the activity kept in its place."""
-    return unify.dedupe_dropped_rows(session_rows(spark, root), feed_page_scan(spark, root), canonical_sports)
+    return unify.dedupe_dropped_rows(*activity_sources(spark, root), canonical_sports)
 
 
 def sport_summary(spark: SparkSession, root: str) -> DataFrame:

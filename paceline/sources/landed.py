@@ -8,6 +8,9 @@ that holds these datasets as an argument.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 LANDED_TABLES = (
@@ -35,3 +38,13 @@ def read_landed(spark: SparkSession, root: str, name: str) -> DataFrame:
     if name not in LANDED_TABLES:
         raise ValueError(f"unknown landed table {name!r}")
     return spark.read.parquet(landed_path(root, name))
+
+
+def if_landed(build: Callable[[], DataFrame]) -> DataFrame | None:
+    """What ``build`` makes from landed tables, or None where one of them does not exist."""
+    try:
+        return build()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None

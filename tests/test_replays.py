@@ -1,12 +1,15 @@
 """Cases where earlier results steer later ones: moved dates, repeated exports, absent tables, hot keys."""
 
+import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from paceline.jobs import activities
 from paceline.operators.catalog import Dataset, catalog
 from paceline.operators.ranking import row_numbers
 from paceline.plans.documents import is_json_object
 from paceline.sinks.tables import export_partitioned
+from paceline.sources.landed import landed_path, read_landed
 
 
 def test_only_whole_objects_are_json_objects(spark):
@@ -39,3 +42,12 @@ def test_a_hot_key_is_numbered_once_each_with_other_columns(spark):
     found = row_numbers(rows, ["k"], [F.col("o")], hot_rows=1000, partitions=16)
     result = found.agg(F.count_distinct("rn").alias("n"), F.min("rn").alias("low"), F.max("rn").alias("high")).first()
     assert tuple(result) == (1_000_000, 1, 1_000_000)
+
+
+def test_unified_activities_need_only_one_source(spark, sf001, tmp_path):
+    for table, source in (("feed_pages", "feed"), ("fit_files", "files")):
+        root = str(tmp_path / source)
+        read_landed(spark, sf001, table).write.parquet(landed_path(root, table))
+        assert not activities.unified_activities(spark, root).isEmpty()
+    with pytest.raises(AnalysisException):
+        activities.unified_activities(spark, str(tmp_path / "nothing"))

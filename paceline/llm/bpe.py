@@ -15,6 +15,7 @@ import hashlib
 import json
 import os
 import re
+import struct
 from collections.abc import Iterator
 
 import numpy as np
@@ -89,7 +90,9 @@ class FragmentCodec:
             spec = json.load(file)
         model = spec["model"]
         self.suffix = model.get("end_of_word_suffix") or ""
-        self.tokens = {i: t for t, i in model["vocab"].items()} | {t["id"]: t["content"] for t in spec["added_tokens"]}
+        tokens = {i: t for t, i in model["vocab"].items()} | {t["id"]: t["content"] for t in spec["added_tokens"]}
+        self.tokens = np.array([tokens.get(i) for i in range(max(tokens) + 1)], dtype=object)
+        self.decimals = np.array([str(i) for i in range(len(self.tokens))], dtype=object)
         # Cuts are certain only where no token holds the byte pair.
         self._fragment = fragment_pattern(inner_pairs(list(vocabulary_bytes(spec).values())))
         # Where white space is dropped, fragments need not carry it.
@@ -104,7 +107,7 @@ class FragmentCodec:
 
     def _encode_fragments(self, fragments: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(fragments, add_special_tokens=False)
-        return [np.array(e.ids, dtype="<u4").tobytes() for e in found]
+        return [struct.pack(f"<{len(ids)}I", *ids) for ids in (e.ids for e in found)]
 
     def encode_batch(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text as unsigned 32-bit numbers."""
@@ -127,9 +130,13 @@ class FragmentCodec:
     def decode(self, ids: np.ndarray) -> str:
         """The text of the ids, special tokens included, as the tokenizers library decodes them."""
         if self.suffix:  # such vocabularies come without a decoder: tokens are joined by a space
-            return " ".join([self.tokens[i] for i in ids.tolist() if i in self.tokens])
+            return " ".join(filter(None, self.tokens[ids[ids < len(self.tokens)]].tolist()))
         return self.tokenizer.decode(ids.tolist(), skip_special_tokens=False)
 
+    def written(self, ids: np.ndarray) -> str:
+        """The ids that an encoding gave, in decimals joined by one space."""
+        return " ".join(self.decimals[ids].tolist())
+
 
 @functools.lru_cache(maxsize=4)
 def codec(path: str) -> FragmentCodec:
@@ -159,7 +166,7 @@ def encode_documents(docs: DataFrame, path: str, id_column: str = "doc_id", text
             yield pd.DataFrame({
                 id_column: batch["id"],
                 "n_tokens": [len(ids) for ids in encoded],
-                "ids_sha256": [hashlib.sha256(" ".join(map(str, ids.tolist())).encode()).hexdigest() for ids in encoded],
+                "ids_sha256": [hashlib.sha256(own.written(ids).encode()).hexdigest() for ids in encoded],
                 "decoded_sha256": [hashlib.sha256(own.decode(ids).encode()).hexdigest() for ids in encoded],
             })
 

@@ -221,7 +221,7 @@ def samples_for_activity(spark: SparkSession, root: str, requests: DataFrame | N
         requests = sessions.where(F.col("activity_id").endswith("7")).select("athlete_id", "activity_id")
     found = paging.select_requested(samples, requests, ["athlete_id", "activity_id"])
     order = [F.col("timestamp").asc_nulls_last()] + paging.tie_breakers(found, ["timestamp", "athlete_id", "activity_id"])
-    out = row_numbers(found, ["athlete_id", "activity_id"], order, "seq")
+    out = row_numbers(found, ["athlete_id", "activity_id"], F.floor(F.unix_seconds("timestamp") / 3600), order, "seq")
     return out.select(
         "athlete_id",
         "activity_id",

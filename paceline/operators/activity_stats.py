@@ -90,7 +90,8 @@ def downsample_samples(samples: DataFrame, target: int = 500) -> DataFrame:
         F.col("altitude").asc_nulls_last(),
     ]
     rows = samples.select("athlete_id", "activity_id", "timestamp", "heart_rate", "speed", "cadence", "altitude", "distance")
-    numbered = row_numbers(rows, ["athlete_id", "activity_id"], order, "rn", count_name="_n")
+    hour = F.floor(F.unix_seconds("timestamp") / 3600)
+    numbered = row_numbers(rows, ["athlete_id", "activity_id"], hour, order, "rn", count_name="_n")
     step = F.greatest(F.lit(1).cast("long"), F.floor(F.col("_n") / F.lit(target)).cast("long"))
     kept = numbered.where(F.pmod(F.col("rn") - 1, step) == 0)
     flags = kept.groupBy("athlete_id", "activity_id").agg(

@@ -1,72 +1,40 @@
 """Exact 1-based row numbers within a key that stay spread out when one key is huge.
 
-A row-number window sorts each key's rows in one task, so a key holding a
+A row-number window sorts each key's rows in one task, so a key that holds a
 large share of the table (one very long activity, or many copies of its
-samples) becomes a single straggler. Keys are therefore split in two:
-
-* a partial count per key finds the hot keys, those with more rows than
-  ``hot_rows``; there are at most (table rows / ``hot_rows``) of them, so the
-  set has a proven size bound and is broadcast (when there is none, only the
-  plain window below runs);
-* ordinary keys take the plain window (one shuffle);
-* hot keys are range-partitioned on (key, order), so a hot key spans several
-  tasks; each range partition numbers its own rows, and a small table of
-  per-partition counts gives each (key, partition) the number of rows before
-  it. Equal sort keys always share a range partition, so the numbering is
-  consistent.
+samples) would become a single straggler. Each key is therefore cut into
+buckets that follow its order, such as the hours of its samples. Rows are
+numbered within their bucket, and a partial count per key and bucket gives the
+number of rows in earlier buckets.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from paceline.session import cut_lineage
-
-HOT_ROWS = 5_000_000
-
-
-def row_numbers(df: DataFrame, keys: list[str], order: list[Column], name: str = "rn",
-                partitions: int | None = None, count_name: str | None = None,
-                hot_rows: int = HOT_ROWS) -> DataFrame:
-    """``df`` with ``name`` = position of each row within its key in ``order`` (and optionally the key's row count)."""
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_total"))
-    hot = counts.where(F.col("_total") > hot_rows).withColumn("_hot", F.lit(True))
-    whole = Window.partitionBy(*keys)
-
-    def plain(rows: DataFrame) -> DataFrame:
-        numbered = rows.withColumn(name, F.row_number().over(whole.orderBy(*order)))
-        if count_name:
-            numbered = numbered.withColumn(count_name, F.count(F.lit(1)).over(whole))
-        return numbered
-
-    if hot.isEmpty():
-        return plain(df)
-    tagged = df.join(F.broadcast(hot), keys, "left")
-    numbered = plain(tagged.where(F.col("_hot").isNull()).drop("_hot", "_total"))
-    spread = _numbered_across_ranges(
-        tagged.where(F.col("_hot").isNotNull()).drop("_hot", "_total"), keys, order, name, partitions, count_name
-    )
-    return numbered.unionByName(spread)
-
 
-def _numbered_across_ranges(df: DataFrame, keys: list[str], order: list[Column], name: str,
-                            partitions: int | None, count_name: str | None) -> DataFrame:
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *[F.col(k) for k in keys], *order).withColumn("_part", F.spark_partition_id())
-    # Both uses below must see the same partitions; planned apart, they would be ranged apart.
-    ranged = cut_lineage(ranged)
-    per_part = ranged.groupBy(*keys, "_part").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_part.select(
-        *keys,
-        "_part",
-        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
-        F.sum("_n").over(Window.partitionBy(*keys)).alias("_key_rows"),
+def row_numbers(df: DataFrame, keys: list[str], bucket: Column, order: list[Column], name: str = "rn",
+                count_name: str | None = None) -> DataFrame:
+    """``df`` with ``name`` = position of each row within its key in ``order`` (and optionally the key's row count).
+
+    ``bucket`` never falls along ``order``; null stands for the last bucket.
+    """
+    place = [*keys, "_bucket"]
+    rows = df.withColumn("_bucket", bucket)
+    by_key = Window.partitionBy(*keys)
+    before = by_key.orderBy(F.col("_bucket").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        rows.groupBy(*place).agg(F.count(F.lit(1)).alias("_size"))
+        .withColumn("_before", F.coalesce(F.sum("_size").over(before), F.lit(0)))
+        .withColumn("_total", F.sum("_size").over(by_key))
+        .select(*[F.col(c).alias(f"_of_{c}") for c in place], "_before", "_total")
     )
-    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy(*keys, "_part").orderBy(*order)))
-    out = local.join(offsets, [*keys, "_part"]).withColumn(name, F.col("_offset") + F.col("_local"))
-    if count_name:
-        out = out.withColumn(count_name, F.col("_key_rows"))
-    return out.drop("_part", "_offset", "_local", "_key_rows")
+    numbered = rows.withColumn("_local", F.row_number().over(Window.partitionBy(*place).orderBy(*order)))
+    same_place = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in place])
+    total = [F.col("_total").alias(count_name)] if count_name else []
+    return numbered.join(offsets, same_place).select(*df.columns, (F.col("_before") + F.col("_local")).alias(name), *total)

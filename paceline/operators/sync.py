@@ -155,8 +155,8 @@ def apply_runs_in_order(
     return added if (store is None or only_new) else store.unionByName(added)
 
 
-def upsert_runs_in_order(store: DataFrame | None, items: DataFrame, recent_days: int = 30) -> DataFrame:
-    """The stored table after recent-mode upserts of every run of ``items`` in run order.
+def recent_items(store: DataFrame | None, items: DataFrame, recent_days: int = 30) -> DataFrame:
+    """The rows that recent-mode upserts of every run of ``items``, in run order, add or replace.
 
     A run's item qualifies when it starts after the run's folder time minus
     ``recent_days`` (every item of an athlete's first run qualifies when
@@ -179,7 +179,12 @@ def upsert_runs_in_order(store: DataFrame | None, items: DataFrame, recent_days:
     latest = chosen.groupBy("athlete_id", "id").agg(
         F.max_by(F.struct(*[c for c in FEED_ACTIVITY_COLUMNS if c not in ("athlete_id", "id")]), F.col("run")).alias("_v")
     )
-    updated = latest.select("athlete_id", "id", "_v.*").select(*FEED_ACTIVITY_COLUMNS)
+    return latest.select("athlete_id", "id", "_v.*").select(*FEED_ACTIVITY_COLUMNS)
+
+
+def upsert_runs_in_order(store: DataFrame | None, items: DataFrame, recent_days: int = 30) -> DataFrame:
+    """The stored table after recent-mode upserts of every run of ``items`` (see :func:`recent_items`)."""
+    updated = recent_items(store, items, recent_days)
     if store is None:
         return updated
     kept = store.join(updated.select("athlete_id", "id"), ["athlete_id", "id"], "left_anti")
@@ -206,7 +211,8 @@ def pending_lap_runs(stored: DataFrame, details: DataFrame) -> DataFrame:
     """Stored runs whose laps have not been fetched, newest first."""
     runs = stored.where(is_run()).join(processed_ids(details), ["athlete_id", "id"], "left_anti")
     runs = runs.select("athlete_id", "id", "start_date_local", wall_clock_digits("start_date_local").alias("_wall"))
-    ranked = row_numbers(runs, ["athlete_id"], [F.col("_wall").desc_nulls_last(), F.col("id").desc()], "rank")
+    months_back = -(F.year("_wall") * 12 + F.month("_wall"))
+    ranked = row_numbers(runs, ["athlete_id"], months_back, [F.col("_wall").desc_nulls_last(), F.col("id").desc()], "rank")
     return ranked.select("athlete_id", "id", "start_date_local", F.col("rank").cast("int"))
 
 

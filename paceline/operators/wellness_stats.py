@@ -82,7 +82,8 @@ def vo2max_trend(vo2: DataFrame) -> DataFrame:
         F.col("sport").asc_nulls_last(),
         F.col("vo2MaxValue").asc_nulls_last(),
     ]
-    return row_numbers(rows, ["athlete_id"], order, "seq").select(
+    month = F.substring(F.col("calendarDate").cast("string"), 1, 7)
+    return row_numbers(rows, ["athlete_id"], month, order, "seq").select(
         "athlete_id",
         F.col("seq").cast("int").alias("seq"),
         F.col("calendarDate").alias("date"),

@@ -24,7 +24,7 @@ _MANIFEST_SCHEMA = T.StructType(
         T.StructField("published_at", T.StringType()),
         T.StructField("tables", T.MapType(T.StringType(), T.StringType())),
         T.StructField("row_counts", T.MapType(T.StringType(), T.LongType())),
-        T.StructField("tag", T.LongType()),
+        T.StructField("batches", T.MapType(T.StringType(), T.LongType())),
     ]
 )
 
@@ -96,14 +96,17 @@ class Warehouse:
     def has(self, name: str) -> bool:
         return self.table_path(name) is not None
 
-    def last_tag(self) -> int | None:
-        """Tag of the newest entry (a stream's batch id), to skip a batch already published."""
-        entry = self.latest_entry()
-        return None if entry is None else entry.get("tag")
+    def last_batch(self, stream: str) -> int | None:
+        """The last batch that the named stream published here, to skip a batch that is replayed."""
+        return ((self.latest_entry() or {}).get("batches") or {}).get(stream)
 
     def publish(self, tables: dict[str, DataFrame], keep_others: bool = True,
-                partition_by: dict[str, list[str]] | None = None, tag: int | None = None) -> dict[str, int]:
-        """Write each table to a new version folder, then publish them all with one manifest entry."""
+                partition_by: dict[str, list[str]] | None = None,
+                batch: tuple[str, int] | None = None) -> dict[str, int]:
+        """Write each table to a new version folder, then publish them all with one manifest entry.
+
+        ``batch`` names the stream and the number of the batch that brought the tables.
+        """
         entry = self.latest_entry(refresh=True)
         version = (entry["version"] if entry else 0) + 1
         paths = dict(entry["tables"]) if (entry and keep_others) else {}
@@ -112,13 +115,14 @@ class Warehouse:
             path = f"{self.root}/{name}/v={version:09d}"
             counts[name] = write_counted(df, path, "overwrite", (partition_by or {}).get(name))
             paths[name] = path
+        batches = dict((entry or {}).get("batches") or {}) | dict([batch] if batch else [])
         stamp = dt.datetime.now(dt.timezone.utc).isoformat()
-        row = [(version, stamp, paths, counts, tag)]
+        row = [(version, stamp, paths, counts, batches)]
         (
             self.spark.createDataFrame(row, _MANIFEST_SCHEMA)
             .coalesce(1)
             .write.mode("append")
             .json(self.manifest_path)
         )
-        self._entry = {"version": version, "published_at": stamp, "tables": paths, "row_counts": counts, "tag": tag}
+        self._entry = dict(zip(_MANIFEST_SCHEMA.fieldNames(), row[0], strict=True))
         return counts

@@ -8,8 +8,8 @@ athlete's fresh data must never make another athlete's backfill late. Where
 stored rows never change (new-activity sync) a batch only appends its new
 rows to its own folder, judged against earlier batches, so its cost follows
 the batch, not the table. Where rows are replaced, each batch publishes new
-table versions with one manifest entry tagged with the batch id; a batch
-replayed after a restart finds its tag and is skipped. Either way no batch is
+table versions with one manifest entry that names the stream and its
+batch; a batch replayed after a restart is found there and skipped. Either way no batch is
 applied twice and none is lost.
 """
 
@@ -29,9 +29,10 @@ LEDGER = "strava_lap_fetch_status"
 PARKED_DETAILS = "parked_details"
 
 
-def _already_applied(wh: Warehouse, batch_id: int) -> bool:
-    tag = wh.last_tag()
-    return tag is not None and tag >= batch_id
+def _already_applied(wh: Warehouse, stream: str, batch_id: int) -> bool:
+    """Whether the stream, named by its checkpoint, has published this batch."""
+    last = wh.last_batch(stream)
+    return last is not None and last >= batch_id
 
 
 def _run_stream(spark: SparkSession, source: str, schema: T.StructType, checkpoint: str, handler,
@@ -86,19 +87,17 @@ def stream_feed_runs(
             added = sync.apply_runs_in_order(store, items, only_new=True)
             added.write.mode("overwrite").parquet(f"{appended}/batch={batch_id:09d}")
             return
-        if _already_applied(wh, batch_id):
+        if _already_applied(wh, checkpoint, batch_id):
             return
         store = wh.read(STORE) if wh.has(STORE) else None
         updated = sync.upsert_runs_in_order(store, items, recent_days)
         tables = {STORE: updated}
         if store is not None and wh.has(LAPS):
-            refreshed = updated.join(store, updated.columns, "left_anti").select(
-                "athlete_id", F.col("id").alias("workout_id")
-            )
+            refreshed = sync.recent_items(store, items, recent_days).select("athlete_id", F.col("id").alias("workout_id"))
             tables[LAPS] = wh.read(LAPS).join(refreshed, ["athlete_id", "workout_id"], "left_anti")
             if wh.has(LEDGER):
                 tables[LEDGER] = wh.read(LEDGER).join(refreshed, ["athlete_id", "workout_id"], "left_anti")
-        wh.publish(tables, tag=batch_id)
+        wh.publish(tables, batch=(checkpoint, batch_id))
 
     _run_stream(spark, source, schema, checkpoint, apply_batch, max_files_per_trigger)
     if recent_days is None:
@@ -138,7 +137,7 @@ def stream_lap_details(
     detail_cols = [f.name for f in schema.fields]
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        if _already_applied(wh, batch_id):
+        if _already_applied(wh, checkpoint, batch_id):
             return
         candidates = batch.select(*detail_cols)
         if wh.has(PARKED_DETAILS):
@@ -172,7 +171,7 @@ def stream_lap_details(
         ledger = new_ledger if old_ledger is None else old_ledger.join(
             replaced, ["athlete_id", "workout_id"], "left_anti"
         ).unionByName(new_ledger)
-        wh.publish({LAPS: laps, LEDGER: ledger, PARKED_DETAILS: parked}, tag=batch_id)
+        wh.publish({LAPS: laps, LEDGER: ledger, PARKED_DETAILS: parked}, batch=(checkpoint, batch_id))
 
     _run_stream(spark, source, schema, checkpoint, apply_batch, max_files_per_trigger)
     if not wh.has(LAPS):
@@ -220,7 +219,7 @@ def stream_activity_files(
     record_cols = [f.name for f in records_schema.fields]
 
     def records_batch(batch: DataFrame, batch_id: int) -> None:
-        if _already_applied(wh, batch_id):
+        if _already_applied(wh, checkpoint, batch_id):
             return
         candidates = batch.select(*record_cols)
         if wh.has(PARKED_RECORDS):
@@ -231,7 +230,7 @@ def stream_activity_files(
         samples = activity_files.ingest_samples(known.where(F.col("readable")).drop("readable"), _as_files(readable_files))
         samples.write.mode("overwrite").parquet(f"{out}/{SAMPLES}/batch={batch_id:09d}")
         parked = known.where(F.col("readable").isNull()).drop("readable")
-        wh.publish({PARKED_RECORDS: parked}, tag=batch_id)
+        wh.publish({PARKED_RECORDS: parked}, batch=(checkpoint, batch_id))
 
     _run_stream(spark, records_source, records_schema, f"{checkpoint}/records", records_batch, max_files_per_trigger)
     return spark.read.parquet(f"{out}/{SESSIONS}")

@@ -39,7 +39,7 @@ def test_catalogue_leaves_out_absent_tables(spark, tmp_path):
 
 def test_a_hot_key_is_numbered_once_each_with_other_columns(spark):
     rows = spark.range(1_000_000).select(F.lit(1).alias("k"), F.xxhash64("id").alias("o"), F.col("id").alias("other"))
-    found = row_numbers(rows, ["k"], [F.col("o")], hot_rows=1000, partitions=16)
+    found = row_numbers(rows, ["k"], F.shiftright("o", 54), [F.col("o")])
     result = found.agg(F.count_distinct("rn").alias("n"), F.min("rn").alias("low"), F.max("rn").alias("high")).first()
     assert tuple(result) == (1_000_000, 1, 1_000_000)
 

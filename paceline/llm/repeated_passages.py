@@ -3,9 +3,9 @@
 A gear hash rolls over the words of a text: each step doubles it and adds the
 next word's hash, so its low bits depend on the last few words only. A chunk
 ends where those bits hold a given value. Chunk borders therefore follow the
-text, and an insertion moves none but those beside it. Chunks with the same
-digest in an earlier document are repeats, and a long enough run of them is a
-repeated passage.
+text, and an insertion moves none but those beside it. Successive chunks that
+together have enough words are a run. A run that one earlier document holds
+whole, by its digest, is a repeat, and repeats that touch are one passage.
 """
 
 from __future__ import annotations
@@ -44,8 +44,24 @@ def chunk_ends(words: Words) -> np.ndarray:
     return ends
 
 
-def _chunks(docs: DataFrame) -> DataFrame:
-    """(digest, doc, first_word, n_words) of every chunk."""
+def _run_bounds(ends: np.ndarray, bounds: np.ndarray, least_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where runs of whole chunks with at least ``least_words`` words start and end.
+
+    The shortest run from every chunk on, and the shortest up to every chunk: a
+    shared passage is covered from its first chunk border to its last.
+    """
+    starts = np.concatenate([[0], ends[:-1]])
+    text = np.searchsorted(bounds, starts, side="right") - 1
+    after = starts + least_words <= bounds[text + 1]
+    ends_after = np.where(after, ends[np.minimum(np.searchsorted(ends, starts + least_words), len(ends) - 1)], -1)
+    before = np.flatnonzero(ends - least_words >= bounds[text])
+    first = np.searchsorted(starts, ends[before] - least_words, side="right") - 1
+    new = ends_after[first] != ends[before]
+    return np.concatenate([starts[after], starts[first[new]]]), np.concatenate([ends_after[after], ends[before[new]]])
+
+
+def _runs(docs: DataFrame, least_words: int) -> DataFrame:
+    """(digest, doc, first_word, n_words) of every run."""
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -53,8 +69,7 @@ def _chunks(docs: DataFrame) -> DataFrame:
                 words = word_hashes(run)
                 if not len(words.hashes):
                     continue
-                ends = np.flatnonzero(chunk_ends(words)) + 1
-                starts = np.concatenate([[0], ends[:-1]])
+                starts, ends = _run_bounds(np.flatnonzero(chunk_ends(words)) + 1, words.bounds, least_words)
                 powers = np.full(len(words.hashes), _BASE, dtype=np.uint64)
                 inverse = np.full(len(words.hashes), _INVERSE, dtype=np.uint64)
                 sums = np.concatenate([[np.uint64(0)], np.cumsum(words.hashes * np.cumprod(powers))])
@@ -75,6 +90,8 @@ def find_repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS, id_c
                            text_column: str = "text") -> DataFrame:
     """One row per passage of a document that earlier documents already hold.
 
+    Every word of a passage lies in a run of at least ``least_words`` words that
+    a single earlier document holds in a row.
     Columns: the document's id, first_word (words from 0), n_words and
     first_doc, the smallest id among documents that hold some part of the
     passage. Documents come in the order of their ids, so the one with the
@@ -82,18 +99,19 @@ def find_repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS, id_c
     null or without words, and documents without an id, have no repeats.
     """
     docs = limit_batches(docs.select(docs[id_column].alias("doc"), docs[text_column].alias("text")).where("doc is not null"))
-    chunks = _chunks(docs)
+    runs = _runs(docs, max(1, least_words))
     # Kept apart from the join, so that Spark can split a digest that very many documents hold.
     repeated = cut_lineage(
-        chunks.groupBy("digest").agg(F.min("doc").alias("first_doc"), F.max("doc").alias("last_doc"))
+        runs.groupBy("digest").agg(F.min("doc").alias("first_doc"), F.max("doc").alias("last_doc"))
         .where("first_doc < last_doc").drop("last_doc")
     )
     repeats = (
-        chunks.join(repeated, "digest").where("first_doc < doc")
+        runs.join(repeated, "digest").where("first_doc < doc")
         .select("doc", "first_word", "n_words", "first_doc")
     )
     order = Window.partitionBy("doc").orderBy("first_word")
-    starts = F.coalesce(F.col("first_word") > F.lag(F.col("first_word") + F.col("n_words")).over(order), F.lit(True))
+    end_before = F.max(F.col("first_word") + F.col("n_words")).over(order.rowsBetween(Window.unboundedPreceding, -1))
+    starts = F.coalesce(F.col("first_word") > end_before, F.lit(True))
     return (
         repeats.withColumn("starts", starts.cast("int"))
         .withColumn("passage", F.sum("starts").over(order.rowsBetween(Window.unboundedPreceding, 0)))
@@ -101,7 +119,6 @@ def find_repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS, id_c
         .agg(F.min("first_word").alias("first_word"), F.max(F.col("first_word") + F.col("n_words")).alias("end"),
              F.min("first_doc").alias("first_doc"))
         .select(F.col("doc").alias(id_column), "first_word", (F.col("end") - F.col("first_word")).alias("n_words"), "first_doc")
-        .where(F.col("n_words") >= least_words)
     )
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from paceline.llm import bpe, languages, licenses, packing, repeated_passages, secrets
+from paceline.llm.shingles import word_hashes
 
 SPACES = ["a  b\n\n c", "x\x1cy z", "  lead", "trail  ", "voilà là ", "<|endoftext|> hi<|endoftext|>there", "ΣΑΣ ΟΔΟΣ", "İK"]
 
@@ -67,6 +68,21 @@ def test_passages_of_over_fifty_words_are_found_and_cut(spark, odd_docs):
     assert repeated_passages.remove_repeated_passages(odd_docs.limit(0)).count() == 0
 
 
+def test_only_words_that_one_document_holds_in_a_row_are_repeats(spark):
+    random.seed(6)
+    # Made-up texts of few words: earlier texts hold all short runs, but none holds 25 words of another in a row.
+    texts = [[random.choice("abcdef") for _ in range(100)] for _ in range(400)]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert repeated_passages.find_repeated_passages(docs).count() == 0
+    # Whole chunks of a passage are found up to its last border, whatever the chunks' lengths.
+    words = [f"w{random.randrange(5000)}" for _ in range(3000)]
+    pairs = [(i, " ".join([f"x{i}"] * 5 + words + [f"y{i}"] * 5)) for i in range(2)]
+    found = repeated_passages.find_repeated_passages(spark.createDataFrame(pairs, "doc_id long, text string")).collect()
+    ends = repeated_passages.chunk_ends(word_hashes([pairs[1][1].encode()])).nonzero()[0] + 1
+    shared = [e for e in ends.tolist() if 5 + repeated_passages.GEAR_WORDS <= e <= 3005]
+    assert [(r["doc_id"], r["first_word"], r["n_words"], r["first_doc"]) for r in found] == [(1, shared[0], shared[-1] - shared[0], 0)]
+
+
 def test_languages_on_held_out_documents(documents, odd_docs):
     held_out = F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 0
     model = languages.fit_language_model(documents.where(~held_out))

@@ -46,8 +46,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Token pieces of all documents, packed into sequences of 2048."""
-    return packing.pack_documents(docs, bpe.tokenizer_path("byte_bpe_50k.json"))
+    """Token pieces of all documents with their ids, packed into sequences of 2048."""
+    return packing.pack_documents(docs, bpe.tokenizer_path("byte_bpe_50k.json"), keep_ids=True)
 
 
 STAGES = [

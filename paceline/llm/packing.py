@@ -74,7 +74,7 @@ class Windows:
 
         def piece(start: int, length: int) -> tuple:
             part = ids[start:start + length]
-            return doc, start, length, zlib.crc32(part.tobytes()), total, part.tolist() if keep_ids else None
+            return doc, start, length, zlib.crc32(part.tobytes()), total, part.view(np.int32) if keep_ids else None
 
         start = 0
         while total - start >= self.size:
@@ -132,7 +132,7 @@ def pack_documents(docs: DataFrame, path: str, window: int = 2048, end_id: int =
     """
     id_type = docs.schema[id_column].dataType.simpleString()
     names = ["doc", "start", "length", "ids_crc32", "doc_tokens", "ids", "sequence_id", "offset", "is_open"]
-    schema = (f"doc {id_type}, start long, length long, ids_crc32 long, doc_tokens long, ids array<long>, "
+    schema = (f"doc {id_type}, start long, length long, ids_crc32 long, doc_tokens long, ids array<int>, "
               "sequence_id long, offset long, is_open boolean")
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

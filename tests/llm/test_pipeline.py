@@ -10,4 +10,7 @@ def test_stages_take_what_the_one_before_kept(spark, odd_docs, tmp_path):
         docs = kept
     ids = {r["doc_id"] for r in docs.collect()}
     assert 5 in ids and not ids & {0, 1, 2, 3, 6}
-    assert {r["doc_id"] for r in corpus_pipeline.pack(spark, docs, "").collect()} == ids
+    pieces = corpus_pipeline.pack(spark, docs, "").collect()
+    assert {r["doc_id"] for r in pieces} == ids
+    # The sequences can be trained on: every piece has its token ids.
+    assert all(len(r["ids"]) == r["length"] for r in pieces)

@@ -23,7 +23,7 @@ from paceline.llm.groups import free_name, limit_batches
 from paceline.llm.shingles import slices, word_hashes
 
 UNDETERMINED = "und"
-# Labelled documents that a model is fitted on, about.
+# Labelled documents of each language that a model is fitted on, about; of a language with fewer, all.
 TRAINING_DOCUMENTS = 5000
 # What a change of language between two words costs, in natural-log units.
 SWITCH_PENALTY = 12.0
@@ -103,11 +103,15 @@ class LanguageModel:
 
 def fit_language_model(labelled: DataFrame, sample_size: int = TRAINING_DOCUMENTS, text_column: str = "text",
                        lang_column: str = "lang") -> LanguageModel:
-    """Fit on about ``sample_size`` of the labelled texts, chosen by hash. Rows without text or language are left out."""
+    """Fit on about ``sample_size`` of each language's texts, chosen by hash, or all if it has fewer.
+
+    Rows without text or language are left out.
+    """
     rows = limit_batches(labelled).select(F.col(text_column).alias("text"), F.col(lang_column).alias("lang")).where(
         "text is not null and lang is not null"
     )
-    share = min(1.0, sample_size / max(1, rows.count()))
+    counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+    shares = [F.lit(x) for lang, n in counts.items() if n > sample_size for x in (lang, int(sample_size / n * 1_000_000_000))]
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts: dict[tuple[str, str, str], int] = defaultdict(int)
@@ -120,7 +124,8 @@ def fit_language_model(labelled: DataFrame, sample_size: int = TRAINING_DOCUMENT
                             counts[lang, "trigram", gram] += n
         yield pd.DataFrame([(*key, n) for key, n in counts.items()], columns=["lang", "kind", "value", "n"])
 
-    sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
+    place = F.pmod(F.xxhash64("text"), F.lit(1_000_000_000))
+    sample = rows.where(place < F.coalesce(F.create_map(*shares)[F.col("lang")], F.lit(1_000_000_000))) if shares else rows
     found = (
         sample.mapInPandas(count, "lang string, kind string, value string, n long")
         .groupBy("lang", "kind", "value").agg(F.sum("n").alias("n")).toPandas()  # bounded by the sample

@@ -94,6 +94,14 @@ def test_languages_on_held_out_documents(documents, odd_docs):
     assert languages.identify_languages(odd_docs, none).where("lang_pred <> 'und'").count() == 0
 
 
+def test_rare_languages_are_learned_from_large_tables(spark):
+    rows = [(f"the house with number {i}", "en") for i in range(3000)] + [(f"talo ja {i} koiraa", "fi") for i in range(3)]
+    model = languages.fit_language_model(spark.createDataFrame(rows, "text string, lang string"), sample_size=50)
+    assert model.languages == ["en", "fi"]
+    found = languages.identify_languages(spark.createDataFrame([("talo ja koiraa",)], "text string"), model).first()
+    assert found["lang_pred"] == "fi"
+
+
 def test_mixed_text_gets_spans(spark):
     rows = [("the cat and the house with them", "en")] * 5 + [("der hund und das haus mit ihnen", "de")] * 5
     model = languages.fit_language_model(spark.createDataFrame(rows, "text string, lang string"))

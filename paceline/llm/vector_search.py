@@ -131,31 +131,40 @@ class VantageTree:
     def search(self, ids: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: int, relax: float) -> list[tuple]:
         asked = np.column_stack([queries, np.zeros(len(queries))])
         squares = (asked**2).sum(axis=1) + self.length
-        best = np.full((len(asked), k), np.inf)
-        nearest = np.full((len(asked), k), -1)
+        best = np.full((len(asked), k), -np.inf)
+        nearest = np.full((len(asked), k), len(ids))
+        id_order = np.append(np.argsort(np.argsort(ids, kind="stable"), kind="stable"), len(ids))
+        # More than products of matrices can be off by.
+        slack = 1e-12 * np.sqrt((asked**2).sum(axis=1) * self.length)
 
         def visit(node, rows: np.ndarray) -> None:
             if not len(rows):
                 return
             if isinstance(node, np.ndarray):
-                distances = np.sqrt(np.maximum(squares[rows, None] - 2 * asked[rows] @ self.points[node].T, 0))
-                distances[ids[node][None, :] == query_ids[rows, None]] = np.inf
-                both = np.concatenate([best[rows], distances], axis=1)
-                places = np.concatenate([nearest[rows], np.broadcast_to(node, distances.shape)], axis=1)
-                chosen = np.argpartition(both, k - 1, axis=1)[:, :k]
-                best[rows] = np.take_along_axis(both, chosen, axis=1)
-                nearest[rows] = np.take_along_axis(places, chosen, axis=1)
+                scores = asked[rows] @ self.points[node].T
+                scores[ids[node][None, :] == query_ids[rows, None]] = -np.inf
+                both = np.concatenate([best[rows], scores], axis=1)
+                least = np.partition(both, both.shape[1] - k, axis=1)[:, -k] - slack[rows]
+                near = (scores >= least[:, None]) & np.isfinite(scores)
+                for i in np.flatnonzero(near.any(axis=1)):
+                    q, new = rows[i], node[near[i]]
+                    # Summed alike for every vector, so that equal vectors have equal scores.
+                    exact = np.append(best[q], (self.points[new] * asked[q]).sum(axis=1))
+                    places = np.append(nearest[q], new)
+                    chosen = np.lexsort((id_order[places], -exact))[:k]
+                    best[q], nearest[q] = exact[chosen], places[chosen]
                 return
             vantage, border, inner, outer = node
             gap = np.sqrt(((asked[rows] - vantage) ** 2).sum(axis=1)) - border
             visit(inner, rows[gap < 0])
             visit(outer, rows[gap >= 0])
-            open_still = np.abs(gap) * relax <= best[rows].max(axis=1)
+            farthest = np.sqrt(np.maximum(squares[rows] - 2 * best[rows, -1], 0))
+            open_still = np.abs(gap) * relax <= farthest
             visit(outer, rows[(gap < 0) & open_still])
             visit(inner, rows[(gap >= 0) & open_still])
 
         visit(self.root, np.arange(len(asked)))
-        return [(q, nearest[q][np.isfinite(best[q])]) for q in range(len(asked))]
+        return [(q, nearest[q][found], best[q][found]) for q, found in enumerate(np.isfinite(best))]
 
 
 def top_inner_products(rows: DataFrame, queries: DataFrame, k: int = 10, scale: int = 1024, id_column: str = "vec_id",
@@ -184,8 +193,7 @@ def nearest_vectors(rows: DataFrame, queries: DataFrame, k: int = 20, relax: flo
     ``top_inner_products``; zero vectors take no part either.
     """
     def search(ids, vectors, query_ids, query_vectors, k):
-        found = VantageTree(vectors).search(ids, query_ids, query_vectors, k, relax)
-        return [(q, places, (vectors[places] * query_vectors[q]).sum(axis=1)) for q, places in found]
+        return VantageTree(vectors).search(ids, query_ids, query_vectors, k, relax)
 
     usable = (usable_vectors(of, id_column, vector_column, zeros=False) for of in (rows, queries))
     return search_shards(*usable, k, "double", search).withColumnRenamed("id", id_column)

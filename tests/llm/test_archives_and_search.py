@@ -62,7 +62,11 @@ def test_threshold_search_is_exact(vectors, shard, monkeypatch):
 def test_vantage_tree_is_exact_without_relaxing_and_close_with_it(vectors):
     rows, table = vectors
     queries = table.where("vec_id % 20 = 0")
-    exact = {(r["query_id"], r["rank"]): r["score"] for r in vector_search.nearest_vectors(table, queries, k=15).collect()}
+    found = vector_search.nearest_vectors(table, queries, k=15).collect()
+    exact = {(r["query_id"], r["rank"]): r["score"] for r in found}
+    ids = {(r["query_id"], r["rank"]): r["vec_id"] for r in found}
+    # Of the 31 equal vectors, those with the smallest ids.
+    assert [ids[1000, rank] for rank in range(1, 16)] == [5, *range(1001, 1015)]
     for query in rows:
         if query[0] % 20 == 0:
             expected = [s for _, _, s in best(rows, query, 15, lambda a, b: float(np.dot(a, b)))]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from paceline.session import cut_lineage
 
-TEXTS_PER_BATCH = 2000
+BATCH_BYTES = 8_000_000
 
 
 def free_name(df: DataFrame, name: str) -> str:
@@ -21,15 +21,15 @@ def free_name(df: DataFrame, name: str) -> str:
     return name
 
 
-def limit_batches(df: DataFrame, rows: int = TEXTS_PER_BATCH) -> DataFrame:
-    """``df``, with the session's Arrow batches held to ``rows`` rows at most.
+def limit_batches(df: DataFrame) -> DataFrame:
+    """``df``, with Arrow batches held to about BATCH_BYTES unless the session has a limit of its own.
 
-    Whole texts can be long, and each Python worker holds a batch several times over.
+    Whole texts can be long, and each Python worker holds a batch several times
+    over. The limit is a setting of the session, so it also holds for its later queries.
     """
-    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    now = int(df.sparkSession.conf.get(key))
-    if now <= 0 or now > rows:
-        df.sparkSession.conf.set(key, rows)
+    key = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if df.sparkSession.conf.get(key, None) is None:
+        df.sparkSession.conf.set(key, BATCH_BYTES)
     return df
 
 

@@ -5,7 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paceline.llm import bpe, languages, licenses, near_duplicates, packing, repeated_passages, secrets, vector_search, warc
+from paceline.llm import (
+    bpe,
+    collocations,
+    languages,
+    licenses,
+    near_duplicates,
+    packing,
+    quality_rules,
+    repeated_passages,
+    secrets,
+    vector_search,
+    warc,
+)
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -67,3 +79,13 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     """All documents as token pieces packed into sequences of 2048."""
     return packing.pack_documents(_table(spark, root, "documents"), bpe.tokenizer_path("byte_bpe_50k.json"))
+
+
+def judged_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with its quality measures, and whether it is kept."""
+    return quality_rules.judge_documents(_table(spark, root, "documents"))
+
+
+def document_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2000 phrases of each language whose words hold together most."""
+    return collocations.mine_collocations(_table(spark, root, "documents"))

@@ -5,11 +5,11 @@ lead columns, padded where the piece ends. Only these longest windows are
 counted. A shorter phrase is a prefix of the windows that start with it, so a
 ROLLUP over the window's columns gives the counts of all lengths at once.
 
-A window need not reach past a word pair that is too rare to be part of any
-phrase. A first pass counts pairs by hash and marks the frequent ones in a
-bitmap of fixed size; windows are padded from the first pair that it lacks.
-With very many frequent pairs the bitmap fills up and windows keep more words
-than needed, which costs time and space but changes no count.
+A window need not reach past a run of words that is too rare to be part of any
+phrase. Passes over the texts count pairs, then runs of three, by hash, and mark
+the frequent ones in a bitmap of fixed size; windows are padded where it lacks
+one. With very many frequent runs the bitmap fills up and windows keep more
+words than needed, which costs time and space but changes no count.
 """
 
 from __future__ import annotations
@@ -26,15 +26,15 @@ from paceline.llm.shingles import mix
 from paceline.session import cut_lineage
 
 LONGEST = 4
-# Bits of the map of frequent pairs: 16 MB, whatever the size of the corpus.
-PAIR_BITS = 1 << 27
+# Bits of the map of frequent runs of words: 16 MB, whatever the size of the corpus.
+RUN_BITS = 1 << 27
 # Texts are cut into words together up to about this many bytes at a time.
 TOGETHER_BYTES = 2_000_000
 _WORDS = [f"word_{i}" for i in range(1, LONGEST + 1)]
 # A-Z count as a-z; all ends of pieces become a byte that UTF-8 never holds.
 _END = b"\xff"
 _BYTES = bytes(b + 32 if 0x41 <= b <= 0x5A else 0xFF if b in b".,;:!?\x0a\x0b\x0c\x0d" else b for b in range(256))
-_PAIR_BASE = np.uint64(0x9E3779B97F4A7C15)
+_BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
 def split_words(texts: list[str]) -> tuple[list[bytes], np.ndarray, np.ndarray]:
@@ -56,8 +56,28 @@ def _word_hashes(words: list[bytes], lang: str) -> np.ndarray:
     return np.fromiter((xxhash.xxh3_64_intdigest(w, seed) for w in words), dtype=np.uint64, count=len(words))
 
 
-def _pair_hashes(hashes: np.ndarray, numbers: np.ndarray) -> np.ndarray:
-    return mix(hashes[numbers[:-1]] * _PAIR_BASE + hashes[numbers[1:]])
+def _run_hashes(hashes: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
+    found = hashes[at]
+    for k in range(1, length):
+        found = mix(found * _BASE + hashes[at + k])
+    return found
+
+
+def _maybe_frequent(hashes: np.ndarray, goes_on: np.ndarray, bits: np.ndarray, marked: int) -> list[np.ndarray]:
+    """Where runs of 2, 3 and more words start whose parts are frequent, up to those one longer than ``marked`` words.
+
+    The runs of up to ``marked`` words are looked up in the bitmap.
+    """
+    found, now = [], goes_on
+    for length in range(2, marked + 2):
+        if length <= marked:
+            at = np.flatnonzero(now)
+            slots = np.mod(_run_hashes(hashes, at, length).view(np.int64), 8 * len(bits))
+            now = np.zeros(len(goes_on), dtype=bool)
+            now[at[(bits[slots >> 3] >> (slots & 7).astype(np.uint8)) & 1 == 1]] = True
+        found.append(now)
+        now = now & np.append(now[1:], False)
+    return found
 
 
 def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[str]]]:
@@ -77,33 +97,33 @@ def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[
     yield from held.items()
 
 
-def _frequent_pairs(rows: DataFrame, least: int) -> np.ndarray:
-    """A bitmap in which every pair with at least ``least`` occurrences is marked; a few others may be."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lang, texts in _by_language(batches):
-            words, numbers, goes_on = split_words(texts)
-            pairs, n = np.unique(_pair_hashes(_word_hashes(words, lang), numbers)[goes_on[:-1]], return_counts=True)
-            yield pa.record_batch({"pair": pairs.view(np.int64), "n": n})
-
-    slot = F.pmod("pair", F.lit(PAIR_BITS)) + 1
-    blocks = (
-        rows.mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-        .groupBy(F.bitmap_bucket_number(slot).alias("block")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
-    )
-    bits = np.zeros(PAIR_BITS // 8, dtype=np.uint8)
-    for row in blocks.toLocalIterator():  # no more than the map's own size
-        own = np.frombuffer(row["bits"], dtype=np.uint8)
-        start = (row["block"] - 1) * len(own)
-        bits[start:start + len(own)] = own
+def _frequent_runs(rows: DataFrame, least: int) -> np.ndarray:
+    """A bitmap in which all runs of 2 to LONGEST - 1 words with at least ``least`` occurrences are marked; some others may be."""
+    bits = np.zeros(RUN_BITS // 8, dtype=np.uint8)
+    slot = F.pmod("run", F.lit(RUN_BITS)) + 1
+    for length in range(2, LONGEST):
+        sent = rows.sparkSession.sparkContext.broadcast(bits)
+
+        def count(batches: Iterator[pa.RecordBatch], sent=sent, length=length) -> Iterator[pa.RecordBatch]:
+            for lang, texts in _by_language(batches):
+                words, numbers, goes_on = split_words(texts)
+                hashes = _word_hashes(words, lang)[numbers]
+                at = np.flatnonzero(_maybe_frequent(hashes, goes_on, sent.value, length - 1)[-1])
+                runs, n = np.unique(_run_hashes(hashes, at, length), return_counts=True)
+                yield pa.record_batch({"run": runs.view(np.int64), "n": n})
+
+        blocks = (
+            rows.mapInArrow(count, "run long, n long").groupBy("run").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+            .groupBy(F.bitmap_bucket_number(slot).alias("block")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
+        )
+        bits = bits.copy()
+        for row in blocks.collect():  # no more than the map's own size
+            own = np.frombuffer(row["bits"], dtype=np.uint8)[:len(bits)]
+            start = (row["block"] - 1) * len(own)
+            bits[start:start + len(own)] |= own
     return bits
 
 
-def _marked(bits: np.ndarray, pairs: np.ndarray) -> np.ndarray:
-    slots = np.mod(pairs.view(np.int64), 8 * len(bits))
-    return (bits[slots >> 3] >> (slots & 7).astype(np.uint8)) & 1 == 1
-
-
 def count_phrases(docs: DataFrame, least: int, lang_column: str = "lang", text_column: str = "text") -> DataFrame:
     """(lang, n_words, word_1 to word_4, n) of every phrase of one to four words with at least ``least`` occurrences.
 
@@ -112,21 +132,20 @@ def count_phrases(docs: DataFrame, least: int, lang_column: str = "lang", text_c
     rows = limit_batches(docs.select(
         F.coalesce(F.col(lang_column), F.lit("und")).alias("lang"), F.coalesce(F.col(text_column), F.lit("")).alias("text")
     ))
-    bits = docs.sparkSession.sparkContext.broadcast(_frequent_pairs(rows, least))
+    bits = docs.sparkSession.sparkContext.broadcast(_frequent_runs(rows, least))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, texts in _by_language(batches):
             words, numbers, goes_on = split_words(texts)
             if not len(numbers):
                 continue
-            joined = np.append(goes_on[:-1] & _marked(bits.value, _pair_hashes(_word_hashes(words, lang), numbers)), False)
+            runs = _maybe_frequent(_word_hashes(words, lang)[numbers], goes_on, bits.value, LONGEST - 1)
             # Lead columns: the number of the word so many places on, or that of the padding.
-            padding, lead, open_ = len(words), [numbers], joined
-            for k in range(1, LONGEST):
-                ahead = np.full(len(numbers), padding)
-                ahead[:-k][open_[:-k]] = numbers[k:][open_[:-k]]
-                lead.append(ahead)
-                open_ = open_ & np.append(joined[k:], np.zeros(k, dtype=bool))
+            padding, lead, joined = len(words), [numbers], runs[0]
+            for k, starts in enumerate(runs, 1):
+                at = np.flatnonzero(starts)
+                lead.append(np.full(len(numbers), padding))
+                lead[k][at] = numbers[at + k]
             alone = np.bincount(numbers[~joined], minlength=padding)
             single = np.flatnonzero(alone)
             halves = [a[joined] * (padding + 1) + b[joined] for a, b in (lead[:2], lead[2:])]

@@ -11,8 +11,9 @@ from __future__ import annotations
 
 import functools
 import json
+import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -20,12 +21,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paceline.llm.bpe import vocabulary_bytes
+from paceline.llm.bpe import codec, vocabulary_bytes
 from paceline.llm.groups import limit_batches
 from paceline.session import cut_lineage
 
 # Partitions whose leftover windows are merged in one task.
 MERGED_PARTITIONS = 32
+# Characters of white space in a row that the faster encoder is trusted with.
+LONGEST_WHITE = 100_000
 
 
 @functools.lru_cache(maxsize=4)
@@ -48,6 +51,26 @@ def byte_level_encoding(path: str):
     )
 
 
+@functools.lru_cache(maxsize=4)
+def text_encoder(path: str) -> Callable[[str], np.ndarray]:
+    """A function from a text to its ids, by the byte-level tokenizer file at ``path``.
+
+    Texts with a very long run of white space go to the tokenizers library: the
+    faster encoder gives up on a run of a million characters.
+    """
+    encoding = byte_level_encoding(path)
+    endless = re.compile(rf"\s{{{LONGEST_WHITE}}}")
+
+    def encode(text: str) -> np.ndarray:
+        if len(text) >= LONGEST_WHITE and endless.search(text):
+            ids = np.array(codec(path).tokenizer.encode(text, add_special_tokens=False).ids)
+        else:
+            ids = encoding.encode_to_numpy(text, allowed_special="all")
+        return ids.astype("<u4", copy=False)
+
+    return encode
+
+
 class Windows:
     """The open windows of one partition. A piece is (document, start, length, crc, document's tokens, ids)."""
 
@@ -136,11 +159,11 @@ def pack_documents(docs: DataFrame, path: str, window: int = 2048, end_id: int =
               "sequence_id long, offset long, is_open boolean")
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = byte_level_encoding(path).encode_to_numpy
+        encode = text_encoder(path)
         windows = Windows(window, open_windows, least_piece, TaskContext.get().partitionId() << 33)
         for batch in batches:
             for doc, text in zip(batch["id"], batch["text"], strict=True):
-                ids = encode(text or "", allowed_special="all").astype("<u4", copy=False)
+                ids = encode(text or "")
                 windows.add(doc, np.append(ids, np.uint32(end_id)).astype("<u4", copy=False), keep_ids)
             yield pd.DataFrame(windows.done, columns=names)
             windows.done = []

@@ -44,9 +44,9 @@ def expected_collocations(rows, least, top, scale, absorbed):
     return out
 
 
-@pytest.mark.parametrize(("least", "top", "pair_bits"), [(5, 1000, 1 << 27), (12, 7, 1 << 27), (5, 1000, 1 << 15)])
-def test_collocations_equal_plain_counting(spark, texts, least, top, pair_bits, monkeypatch):
-    monkeypatch.setattr(collocations, "PAIR_BITS", pair_bits)
+@pytest.mark.parametrize(("least", "top", "run_bits"), [(5, 1000, 1 << 27), (12, 7, 1 << 27), (5, 1000, 1 << 15)])
+def test_collocations_equal_plain_counting(spark, texts, least, top, run_bits, monkeypatch):
+    monkeypatch.setattr(collocations, "RUN_BITS", run_bits)
     docs = spark.createDataFrame(texts, "doc_id long, lang string, n string, text string").repartition(3)
     found = {tuple(r) for r in collocations.mine_collocations(docs, least=least, top=top).collect()}
     assert found == expected_collocations(texts, least, top, 2_000_000, 80) and found

@@ -68,6 +68,21 @@ def test_passages_of_over_fifty_words_are_found_and_cut(spark, odd_docs):
     assert repeated_passages.remove_repeated_passages(odd_docs.limit(0)).count() == 0
 
 
+def test_endless_white_space_is_packed_like_any_text(spark):
+    from tokenizers import Tokenizer
+
+    path = bpe.tokenizer_path("byte_bpe_50k.json")
+    texts = ["a" + " " * 1_000_000 + "b", "\n" * 1_000_000, "a", "a"]
+    pieces = packing.pack_documents(spark.createDataFrame([(i // 2, t) for i, t in enumerate(texts)], "doc_id long, text string"), path, keep_ids=True)
+    library = Tokenizer.from_file(path)
+    expected = [[*library.encode(t, add_special_tokens=False).ids, 1] for t in texts]
+    found = pieces.orderBy("doc_id", "doc_tokens", "start").collect()
+    # The two equal rows are packed each, so their pieces stand side by side.
+    assert [r["length"] for r in found if r["doc_id"] == 1] == [2, 2]
+    for ids in expected[:2]:
+        assert [i for r in found if r["doc_tokens"] == len(ids) for i in r["ids"]] == ids
+
+
 def test_only_words_that_one_document_holds_in_a_row_are_repeats(spark):
     random.seed(6)
     # Made-up texts of few words: earlier texts hold all short runs, but none holds 25 words of another in a row.

@@ -21,13 +21,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paceline.llm.groups import limit_batches
+from paceline.llm.groups import is_marked, limit_batches, mark_hashes
 from paceline.llm.shingles import mix
 from paceline.session import cut_lineage
 
 LONGEST = 4
-# Bits of the map of frequent runs of words: 16 MB, whatever the size of the corpus.
-RUN_BITS = 1 << 27
 # Texts are cut into words together up to about this many bytes at a time.
 TOGETHER_BYTES = 2_000_000
 _WORDS = [f"word_{i}" for i in range(1, LONGEST + 1)]
@@ -63,7 +61,7 @@ def _run_hashes(hashes: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
     return found
 
 
-def _maybe_frequent(hashes: np.ndarray, goes_on: np.ndarray, bits: np.ndarray, marked: int) -> list[np.ndarray]:
+def _maybe_frequent(hashes: np.ndarray, goes_on: np.ndarray, marks: np.ndarray, marked: int) -> list[np.ndarray]:
     """Where runs of 2, 3 and more words start whose parts are frequent, up to those one longer than ``marked`` words.
 
     The runs of up to ``marked`` words are looked up in the bitmap.
@@ -72,9 +70,8 @@ def _maybe_frequent(hashes: np.ndarray, goes_on: np.ndarray, bits: np.ndarray, m
     for length in range(2, marked + 2):
         if length <= marked:
             at = np.flatnonzero(now)
-            slots = np.mod(_run_hashes(hashes, at, length).view(np.int64), 8 * len(bits))
             now = np.zeros(len(goes_on), dtype=bool)
-            now[at[(bits[slots >> 3] >> (slots & 7).astype(np.uint8)) & 1 == 1]] = True
+            now[at[is_marked(marks, _run_hashes(hashes, at, length))]] = True
         found.append(now)
         now = now & np.append(now[1:], False)
     return found
@@ -99,10 +96,9 @@ def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[
 
 def _frequent_runs(rows: DataFrame, least: int) -> np.ndarray:
     """A bitmap in which all runs of 2 to LONGEST - 1 words with at least ``least`` occurrences are marked; some others may be."""
-    bits = np.zeros(RUN_BITS // 8, dtype=np.uint8)
-    slot = F.pmod("run", F.lit(RUN_BITS)) + 1
+    marks = np.zeros(1, dtype=np.uint8)
     for length in range(2, LONGEST):
-        sent = rows.sparkSession.sparkContext.broadcast(bits)
+        sent = rows.sparkSession.sparkContext.broadcast(marks)
 
         def count(batches: Iterator[pa.RecordBatch], sent=sent, length=length) -> Iterator[pa.RecordBatch]:
             for lang, texts in _by_language(batches):
@@ -112,16 +108,9 @@ def _frequent_runs(rows: DataFrame, least: int) -> np.ndarray:
                 runs, n = np.unique(_run_hashes(hashes, at, length), return_counts=True)
                 yield pa.record_batch({"run": runs.view(np.int64), "n": n})
 
-        blocks = (
-            rows.mapInArrow(count, "run long, n long").groupBy("run").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-            .groupBy(F.bitmap_bucket_number(slot).alias("block")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
-        )
-        bits = bits.copy()
-        for row in blocks.collect():  # no more than the map's own size
-            own = np.frombuffer(row["bits"], dtype=np.uint8)[:len(bits)]
-            start = (row["block"] - 1) * len(own)
-            bits[start:start + len(own)] |= own
-    return bits
+        counts = rows.mapInArrow(count, "run long, n long").groupBy("run").agg(F.sum("n").alias("n"))
+        marks = mark_hashes(counts.where(F.col("n") >= least).select("run"), marks if length > 2 else None)
+    return marks
 
 
 def count_phrases(docs: DataFrame, least: int, lang_column: str = "lang", text_column: str = "text") -> DataFrame:
@@ -132,14 +121,14 @@ def count_phrases(docs: DataFrame, least: int, lang_column: str = "lang", text_c
     rows = limit_batches(docs.select(
         F.coalesce(F.col(lang_column), F.lit("und")).alias("lang"), F.coalesce(F.col(text_column), F.lit("")).alias("text")
     ))
-    bits = docs.sparkSession.sparkContext.broadcast(_frequent_runs(rows, least))
+    marks = docs.sparkSession.sparkContext.broadcast(_frequent_runs(rows, least))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, texts in _by_language(batches):
             words, numbers, goes_on = split_words(texts)
             if not len(numbers):
                 continue
-            runs = _maybe_frequent(_word_hashes(words, lang)[numbers], goes_on, bits.value, LONGEST - 1)
+            runs = _maybe_frequent(_word_hashes(words, lang)[numbers], goes_on, marks.value, LONGEST - 1)
             # Lead columns: the number of the word so many places on, or that of the padding.
             padding, lead, joined = len(words), [numbers], runs[0]
             for k, starts in enumerate(runs, 1):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 from paceline.session import cut_lineage
 
 BATCH_BYTES = 8_000_000
+# 16 MB.
+MARK_BITS = 1 << 27
 
 
 def free_name(df: DataFrame, name: str) -> str:
@@ -33,6 +36,30 @@ def limit_batches(df: DataFrame) -> DataFrame:
     return df
 
 
+def mark_hashes(hashes: DataFrame, marks: np.ndarray | None = None) -> np.ndarray:
+    """A bitmap of MARK_BITS bits in which the values of the one long column of ``hashes`` are marked, and those of ``marks``.
+
+    Its size does not grow with the number of values, so it can be sent to every
+    task to leave out rows early. ``is_marked`` is true for every marked value,
+    and for some others, the more the fuller the bitmap is.
+    """
+    slot = F.pmod(F.col(hashes.columns[0]), F.lit(MARK_BITS)) + 1
+    blocks = hashes.groupBy(F.bitmap_bucket_number(slot).alias("block")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")
+    )
+    bits = np.zeros(MARK_BITS // 8, dtype=np.uint8) if marks is None else marks.copy()
+    for row in blocks.collect():  # no more than the bitmap's own size
+        own = np.frombuffer(row["bits"], dtype=np.uint8)[:len(bits)]
+        start = (row["block"] - 1) * len(own)
+        bits[start:start + len(own)] |= own
+    return bits
+
+
+def is_marked(marks: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    slots = np.mod(hashes.view(np.int64), 8 * len(marks))
+    return (marks[slots >> 3] >> (slots & 7).astype(np.uint8)) & 1 == 1
+
+
 def whole_groups(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
     """One frame per group, for partitions sorted by ``keys``; holds one batch and one group at a time."""
     rest = None

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from paceline.llm.groups import free_name, limit_batches
+from paceline.llm.groups import free_name, is_marked, limit_batches, mark_hashes
 from paceline.llm.shingles import Words, mix, slices, word_hashes
 from paceline.session import cut_lineage
 
@@ -60,8 +60,9 @@ def _run_bounds(ends: np.ndarray, bounds: np.ndarray, least_words: int) -> tuple
     return np.concatenate([starts[after], starts[first[new]]]), np.concatenate([ends_after[after], ends[before[new]]])
 
 
-def _runs(docs: DataFrame, least_words: int) -> DataFrame:
-    """(digest, doc, first_word, n_words) of every run."""
+def _runs(docs: DataFrame, least_words: int, marks: np.ndarray | None = None) -> DataFrame:
+    """(digest, doc, first_word, n_words) of every run, or only of those whose digests ``marks`` may hold."""
+    sent = None if marks is None else docs.sparkSession.sparkContext.broadcast(marks)
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -74,6 +75,9 @@ def _runs(docs: DataFrame, least_words: int) -> DataFrame:
                 inverse = np.full(len(words.hashes), _INVERSE, dtype=np.uint64)
                 sums = np.concatenate([[np.uint64(0)], np.cumsum(words.hashes * np.cumprod(powers))])
                 digests = mix((sums[ends] - sums[starts]) * np.cumprod(inverse)[starts])
+                if sent is not None:
+                    known = is_marked(sent.value, digests)
+                    digests, starts, ends = digests[known], starts[known], ends[known]
                 text = np.searchsorted(words.bounds, starts, side="right") - 1
                 yield pd.DataFrame({
                     "digest": digests.view(np.int64),
@@ -99,12 +103,13 @@ def find_repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS, id_c
     null or without words, and documents without an id, have no repeats.
     """
     docs = limit_batches(docs.select(docs[id_column].alias("doc"), docs[text_column].alias("text")).where("doc is not null"))
-    runs = _runs(docs, max(1, least_words))
+    least_words = max(1, least_words)
     # Kept apart from the join, so that Spark can split a digest that very many documents hold.
     repeated = cut_lineage(
-        runs.groupBy("digest").agg(F.min("doc").alias("first_doc"), F.max("doc").alias("last_doc"))
+        _runs(docs, least_words).groupBy("digest").agg(F.min("doc").alias("first_doc"), F.max("doc").alias("last_doc"))
         .where("first_doc < last_doc").drop("last_doc")
     )
+    runs = _runs(docs, least_words, mark_hashes(repeated.select("digest")))
     repeats = (
         runs.join(repeated, "digest").where("first_doc < doc")
         .select("doc", "first_word", "n_words", "first_doc")

@@ -174,7 +174,8 @@ def scan_secrets(docs: DataFrame, findings: DataFrame | None = None, least_score
 def redact_secrets(docs: DataFrame, mask: str = "[secret]", id_column: str = "doc_id", text_column: str = "text", **options) -> DataFrame:
     """``docs`` with every secret in its texts replaced by ``mask``; all rows and other columns stay.
 
-    Secrets under 16 characters can be common words, so they are replaced only after ``=`` or ``:``, where they were found.
+    A secret that is a plain word is replaced only after ``=`` or ``:``, where it was found, so that the word itself stays.
+    Of any other, every copy in the text goes, unless it is part of a longer string of letters and digits.
     """
     doc, found_secrets = free_name(docs, "doc"), free_name(docs, "secrets")
     secrets = (
@@ -185,10 +186,9 @@ def redact_secrets(docs: DataFrame, mask: str = "[secret]", id_column: str = "do
     longest_first = F.transform(
         F.sort_array(F.transform(found_secrets, lambda s: F.struct(F.length(s).alias("n"), s.alias("s"))), asc=False), lambda x: x["s"]
     )
-    quoted = lambda s: F.concat(F.lit(r"([=:]\s*[\"']?)\Q"), F.replace(s, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E(?![A-Za-z0-9])"))
+    before = lambda s: F.when(s.rlike("^[A-Za-z]?[a-z]*$"), r"([=:]\s*[\"']?)").otherwise("((?<![A-Za-z0-9]))")
+    quoted = lambda s: F.concat(before(s), F.lit(r"\Q"), F.replace(s, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E(?![A-Za-z0-9])"))
     literal_mask = F.lit("$1" + mask.replace("\\", r"\\").replace("$", r"\$"))
-    clean = F.aggregate(longest_first, F.col(text_column), lambda text, s: F.when(
-        F.length(s) < LEAST_LENGTH, F.regexp_replace(text, quoted(s), literal_mask)
-    ).otherwise(F.replace(text, s, F.lit(mask))))
+    clean = F.aggregate(longest_first, F.col(text_column), lambda text, s: F.regexp_replace(text, quoted(s), literal_mask))
     found = docs.join(secrets, docs[id_column].eqNullSafe(secrets[doc]), "left")
     return found.withColumn(text_column, F.when(F.col(found_secrets).isNull(), F.col(text_column)).otherwise(clean)).select(*docs.columns)

@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from paceline.llm import collocations, quality_rules
+from paceline.llm import collocations, groups, quality_rules
 
 
 def made_up_text(rng, words):
@@ -46,7 +46,7 @@ def expected_collocations(rows, least, top, scale, absorbed):
 
 @pytest.mark.parametrize(("least", "top", "run_bits"), [(5, 1000, 1 << 27), (12, 7, 1 << 27), (5, 1000, 1 << 15)])
 def test_collocations_equal_plain_counting(spark, texts, least, top, run_bits, monkeypatch):
-    monkeypatch.setattr(collocations, "RUN_BITS", run_bits)
+    monkeypatch.setattr(groups, "MARK_BITS", run_bits)
     docs = spark.createDataFrame(texts, "doc_id long, lang string, n string, text string").repartition(3)
     found = {tuple(r) for r in collocations.mine_collocations(docs, least=least, top=top).collect()}
     assert found == expected_collocations(texts, least, top, 2_000_000, 80) and found

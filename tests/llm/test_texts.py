@@ -160,13 +160,13 @@ def test_secrets_are_found_and_masked(spark, odd_docs):
     # Made-up credentials in addresses, and short ones; the rest of each text is none.
     given = [("see db://root:pa55word@db.example.com/root now", "pa55word"), ("db://root:root@db.example.com root", "root"),
              ("get https://example.com/v1?page=2&api_key=k3yk3yk3yk3yk3yk3y1&x=1", "k3yk3yk3yk3yk3yk3y1"),
-             ("then password=hunter2. Then", "hunter2"), ('{"password": "Tr0ub4dor!"}', "Tr0ub4dor!"), ("pwd = s3same ok", "s3same")]
+             ("then password=hunter2. Then hunter2 or hunter22", "hunter2"), ('{"password": "Tr0ub4dor!"}', "Tr0ub4dor!"), ("pwd = s3same ok", "s3same")]
     none = ["the secret: always be kind", "compass: N45 and https://example.com:8080/a1", "token = next_token(x1)"]
     more = docs.union(spark.createDataFrame([(200 + i, t) for i, t in enumerate([*(t for t, _ in given), *none])], docs.schema))
     found = {(r["doc_id"], r["secret"]) for r in secrets.scan_secrets(more).collect() if r["doc_id"] >= 200}
     assert found == {(200 + i, s) for i, (_, s) in enumerate(given)}
     masked = {r["doc_id"]: r["text"] for r in secrets.redact_secrets(more).collect()}
-    assert masked[201] == "db://root:[secret]@db.example.com root" and masked[203] == "then password=[secret]. Then"
+    assert masked[201] == "db://root:[secret]@db.example.com root" and masked[203] == "then password=[secret]. Then [secret] or hunter22"
     odd = secrets.redact_secrets(odd_docs)
     assert odd.columns == odd_docs.columns and sorted(map(str, odd.collect())) == sorted(map(str, odd_docs.collect()))
     assert secrets.scan_secrets(odd_docs.limit(0)).count() == 0

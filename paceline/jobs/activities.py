@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from paceline.operators import activity_stats, pages, paging, training, unify
 from paceline.operators.ranking import row_numbers
 from paceline.sources import activity_files, feed
-from paceline.functions.columns import instant_to_wall_clock
+from paceline.functions.columns import activity_id_from_path, instant_to_wall_clock, semicircles_to_degrees
 from paceline.session import cut_lineage, new_work_dir
 from paceline.sinks.tables import append_aligned
 from paceline.sinks.warehouse import Warehouse
@@ -91,6 +91,39 @@ def ingest_samples(spark: SparkSession, root: str, out: str | None = None) -> Da
     return stored.select(*activity_files.SAMPLE_COLUMNS)
 
 
+def decode_activity_files(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Decode the landed binary files; publish their sessions and a quarantine of unreadable ones; returns a row per file."""
+    files = cut_lineage(activity_files.decode_files(read_landed(spark, root, "activity_file_bytes")))
+    wh = Warehouse(spark, out or new_work_dir(spark, "decoded-files"))
+    wh.publish(
+        {
+            "decoded_files": activity_files.decoded_file_rows(files),
+            "activity_sessions": activity_files.ingest_sessions(files),
+            "quarantine": activity_files.quarantine_bad_files(files),
+        }
+    )
+    return wh.read("decoded_files")
+
+
+def decode_activity_samples(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Decode all samples of the landed binary files into ``out``, partitioned by UTC year and month; returns them.
+
+    Equal files under several names are decoded each. A month's samples are gathered
+    into files of a good size before the write.
+    """
+    out = out or new_work_dir(spark, "decoded-samples")
+    records = activity_files.decode_records(read_landed(spark, root, "activity_file_bytes"))
+    samples = records.select(
+        "athlete_id", "source_path", activity_id_from_path("source_path").alias("activity_id"), "message_no", "timestamp", "heart_rate",
+        "cadence", "speed", "distance", "altitude", "power", "temperature",
+        *(semicircles_to_degrees(c).alias(c) for c in ("position_lat", "position_long")),
+    )
+    utc = instant_to_wall_clock("timestamp", "UTC")
+    dated = samples.withColumns({"year": F.year(utc), "month": F.month(utc)})
+    dated.hint("rebalance", "year", "month").write.mode("overwrite").partitionBy("year", "month").parquet(out)
+    return spark.read.schema(samples.schema).parquet(out)
+
+
 def first_n_activities(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
     """Each athlete's first ``n`` qualifying activity files in path order, per build kind."""
     return activity_files.first_n_activity_files(read_landed(spark, root, "fit_files"), read_landed(spark, root, "fit_records"), n)

@@ -49,6 +49,9 @@ SESSION_FIELDS = [
     "message_index",
 ]
 
+# Fields of the message that says what a file is and which device made it.
+DEVICE_FIELDS = ["type", "manufacturer", "garmin_product", "serial_number", "time_created", "number"]
+
 _POSITION_FIELDS = {"start_position_lat", "start_position_long"}
 
 SAMPLE_COLUMNS = [
@@ -84,29 +87,22 @@ def _last_non_null(field: str) -> Column:
     return F.try_element_at(values, F.lit(-1))
 
 
-def ingest_sessions(fit_files: DataFrame) -> DataFrame:
-    """One session row per readable activity file.
-
-    Each session field is its last non-NULL value over the file's session
-    messages in order; a file with no session message still gives a row.
-    """
-    fields = []
+def session_columns() -> dict[str, Column]:
+    """A file's device and session values: of each session field the last non-NULL one, in message order."""
+    found = {f"device_{name}": F.col(f"file_id.{name}") for name in DEVICE_FIELDS}
     for name in SESSION_FIELDS:
         value = _last_non_null(name)
-        if name in _POSITION_FIELDS:
-            value = semicircles_to_degrees(value)
-        fields.append(value.alias(name))
+        found[name] = semicircles_to_degrees(value) if name in _POSITION_FIELDS else value
+    return found
+
+
+def ingest_sessions(fit_files: DataFrame) -> DataFrame:
+    """One session row per readable activity file; a file with no session message still gives a row."""
     return fit_files.where(readable_activity_file()).select(
         "athlete_id",
         activity_id_from_path("source_path").alias("activity_id"),
         file_name("source_path").alias("source_file"),
-        F.col("file_id.type").alias("device_type"),
-        F.col("file_id.manufacturer").alias("device_manufacturer"),
-        F.col("file_id.garmin_product").alias("device_garmin_product"),
-        F.col("file_id.serial_number").alias("device_serial_number"),
-        F.col("file_id.time_created").alias("device_time_created"),
-        F.col("file_id.number").alias("device_number"),
-        *fields,
+        *(value.alias(name) for name, value in session_columns().items()),
     )
 
 
@@ -166,8 +162,8 @@ def first_n_activity_files(fit_files: DataFrame, fit_records: DataFrame, n: int
     return ranked(readable, "sessions").unionByName(ranked(with_records, "samples"))
 
 
-FILE_ROW_DDL = (
-    "kind string, path string, size_bytes bigint, modified_at timestamp, decode_error string, "
+FILE_DDL = (
+    "source_path string, athlete_id bigint, size_bytes bigint, modified_at timestamp, decode_error string, "
     "file_id struct<type:string,manufacturer:string,garmin_product:string,serial_number:bigint,"
     "time_created:timestamp,number:bigint>, "
     "sessions array<struct<message_index:bigint,timestamp:timestamp,start_time:timestamp,sport:string,"
@@ -176,38 +172,88 @@ FILE_ROW_DDL = (
     "start_position_long:bigint,total_calories:bigint,avg_heart_rate:bigint,max_heart_rate:bigint,"
     "avg_cadence:bigint,max_cadence:bigint,avg_running_cadence:bigint,max_running_cadence:bigint,"
     "total_strides:bigint,total_cycles:bigint,total_ascent:bigint,total_descent:bigint,num_laps:bigint,"
-    "first_lap_index:bigint>>, "
-    "record struct<timestamp:timestamp,position_lat:bigint,position_long:bigint,distance:double,altitude:double,"
-    "speed:double,heart_rate:bigint,cadence:bigint,power:bigint,temperature:bigint>"
+    "first_lap_index:bigint>>, record_count bigint"
+)
+RECORD_DDL = (
+    "source_path string, athlete_id bigint, message_no bigint, timestamp timestamp, heart_rate bigint, cadence bigint, "
+    "speed double, distance double, altitude double, power bigint, temperature bigint, position_lat bigint, position_long bigint"
 )
+_TIMES = ("timestamp", "start_time", "time_created")
+
+
+def _microseconds(message: dict) -> dict:
+    return {k: v * 1_000_000 if k in _TIMES and v is not None else v for k, v in message.items()}
+
+
+def decode_files(raw: DataFrame) -> DataFrame:
+    """Files of (athlete_id, path, modificationTime, length, content) decoded into one row each, shaped as FILE_DDL.
+
+    A file that is empty, cut short, changed or of another format has a
+    ``decode_error`` and nothing else of its content.
+    """
+    from pyspark.sql.pandas.types import to_arrow_schema
+
+    schema = to_arrow_schema(raw.sparkSession.createDataFrame([], FILE_DDL).schema)
 
+    def decode(batches):
+        import pyarrow as pa
 
-def _decoded_rows(batches, schema):
-    """Arrow batches of (path, modificationTime, length, content) to decoded file and record rows."""
-    import pyarrow as pa
-
-    from paceline.sources.fit_decode import decode_fit
-
-    for batch in batches:
-        for row in batch.to_pylist():
-            content = row["content"] or b""
-            file_id, sessions, records, error = decode_fit(content) if content else (None, [], [], None)
-            if file_id is not None:
-                file_id = dict(file_id)
-                product = file_id.pop("product", None)
-                file_id["garmin_product"] = None if product is None else str(product)
-            out = [{
-                "kind": "file",
-                "path": row["path"],
-                "size_bytes": row["length"],
-                "modified_at": row["modificationTime"],
-                "decode_error": error,
-                "file_id": file_id,
-                "sessions": sessions,
-                "record": None,
-            }]
-            out.extend({"kind": "record", "path": row["path"], "record": r} for r in records)
-            yield pa.RecordBatch.from_pylist(out, schema=schema)
+        from paceline.sources.fit_decode import FitError, read_summary
+
+        for batch in batches:
+            for path, athlete, modified, length, content in zip(*batch.columns, strict=True):
+                row = {"source_path": path.as_py(), "athlete_id": athlete.as_py(), "size_bytes": length.as_py(), "modified_at": modified.as_py(),
+                       "record_count": 0}
+                try:
+                    file_id, sessions, row["record_count"] = read_summary(content.as_py() or b"")
+                    row |= {"file_id": _microseconds(file_id), "sessions": [_microseconds(s) for s in sessions]}
+                except FitError as error:
+                    row["decode_error"] = str(error)
+                yield pa.RecordBatch.from_pylist([row], schema=schema)
+
+    return raw.select("path", "athlete_id", "modificationTime", "length", "content").mapInArrow(decode, FILE_DDL)
+
+
+def decode_records(raw: DataFrame) -> DataFrame:
+    """Every record message of the readable activity files in (athlete_id, path, content), shaped as RECORD_DDL.
+
+    message_no counts a file's record messages from 1. Long files come out in pieces of a bounded size.
+    """
+    from pyspark.sql.pandas.types import to_arrow_schema
+
+    schema = to_arrow_schema(raw.sparkSession.createDataFrame([], RECORD_DDL).schema)
+
+    def decode(batches):
+        import numpy as np
+        import pyarrow as pa
+
+        from paceline.sources.fit_decode import FitError, read_records, read_summary
+
+        for batch in batches:
+            for path, athlete, content in zip(*batch.columns, strict=True):
+                data = content.as_py() or b""
+                try:
+                    if read_summary(data)[0]["type"] != "activity":
+                        continue
+                except FitError:
+                    continue
+                for first, columns in read_records(data):
+                    n = len(columns["timestamp"][0])
+                    arrays = {"source_path": pa.repeat(path, n), "athlete_id": pa.repeat(athlete, n), "message_no": pa.array(np.arange(first, first + n))}
+                    for name, (values, missing) in columns.items():
+                        arrays[name] = pa.array(values * 1_000_000 if name in _TIMES else values, mask=missing)
+                    yield pa.RecordBatch.from_arrays([arrays[f.name].cast(f.type) for f in schema], schema=schema)
+
+    return raw.select("path", "athlete_id", "content").mapInArrow(decode, RECORD_DDL)
+
+
+def decoded_file_rows(files: DataFrame) -> DataFrame:
+    """Every decoded file with its status (activity, other or unreadable), number of records and, for activities, session values."""
+    status = F.when(F.col("decode_error").isNotNull(), "unreadable").when(F.col("file_id.type") == "activity", "activity").otherwise("other")
+    return files.select(
+        "athlete_id", "source_path", file_name("source_path").alias("source_file"), activity_id_from_path("source_path").alias("activity_id"),
+        status.alias("status"), "record_count", *(F.when(status == "activity", value).alias(name) for name, value in session_columns().items()),
+    )
 
 
 def _plain_path(c: Column) -> Column:
@@ -223,21 +269,12 @@ def cap_files(paths: DataFrame, max_files: int, most_recent: bool = False) -> Da
 
 
 def read_activity_files(spark, path: str, glob: str = "*.fit", max_files: int = 0, most_recent: bool = False):
-    """Decode every activity file under ``path`` once; returns (files, records) shaped like the landed tables.
+    """Decode every activity file under ``path``; returns (files, records) shaped like the landed tables.
 
     Files are read with the ``binaryFile`` source (each task gets at most
-    ``spark.sql.files.maxPartitionBytes`` of files) and decoded in a
-    ``mapInArrow`` task; the decoded rows are checkpointed so the file and
-    record tables come from one decode. Zero-byte files, which the file source
-    skips, are added back from the listing with size 0.
+    ``spark.sql.files.maxPartitionBytes`` of files) and decoded on executors.
+    Zero-byte files, which the file source skips, are added back from the listing with size 0.
     """
-    from functools import partial
-
-    from pyspark.sql.pandas.types import to_arrow_schema
-
-    from paceline.session import cut_lineage
-
-    arrow_schema = to_arrow_schema(spark.createDataFrame([], FILE_ROW_DDL).schema)
     raw = (
         spark.read.format("binaryFile")
         .option("pathGlobFilter", glob)
@@ -250,27 +287,11 @@ def read_activity_files(spark, path: str, glob: str = "*.fit", max_files: int =
         listed = cap_files(listed, max_files, most_recent)
         chosen = listed.select(_plain_path(F.col("path")).alias("_p"))
         raw = raw.join(chosen, _plain_path(F.col("path")) == F.col("_p"), "left_semi")
-    decoded = cut_lineage(raw.mapInArrow(partial(_decoded_rows, schema=arrow_schema), FILE_ROW_DDL))
     src = F.regexp_replace(F.url_decode(F.regexp_replace(F.col("path"), r"\+", "%2B")), r"^file:(//)?", "")
-    with_src = decoded.withColumn("source_path", src).withColumn(
-        "athlete_id", F.regexp_extract("source_path", r"athlete_id=(\d+)", 1).cast("long")
-    )
-    files = with_src.where(F.col("kind") == "file").select(
-        "source_path", "athlete_id", "size_bytes", "modified_at", "decode_error", "file_id", "sessions"
-    )
-    # Zero-byte files are skipped by the file source: find them from the listing with an anti join.
-    plain = _plain_path(F.col("path"))
-    decoded_paths = decoded.where(F.col("kind") == "file").select(plain.alias("_p"))
-    empty = listed.join(decoded_paths, plain == F.col("_p"), "left_anti")
-    blanks = empty.select(
-        src.alias("source_path"),
-        F.regexp_extract(src, r"athlete_id=(\d+)", 1).cast("long").alias("athlete_id"),
-        F.lit(0).cast("long").alias("size_bytes"),
-        F.lit(None).cast("timestamp").alias("modified_at"),
-        F.lit(None).cast("string").alias("decode_error"),
-        F.lit(None).cast(files.schema["file_id"].dataType).alias("file_id"),
-        F.lit(None).cast(files.schema["sessions"].dataType).alias("sessions"),
+    with_athlete = lambda df: df.withColumn("path", src).withColumn("athlete_id", F.regexp_extract("path", r"athlete_id=(\d+)", 1).cast("long"))
+    raw, listed = with_athlete(raw), with_athlete(listed)
+    empty = listed.join(raw.select("path"), "path", "left_anti").select(
+        "path", "athlete_id", F.lit(None).cast("timestamp").alias("modificationTime"), F.lit(0).cast("long").alias("length"),
+        F.lit(None).cast("binary").alias("content"),
     )
-    files = files.unionByName(blanks)
-    records = with_src.where(F.col("kind") == "record").select("athlete_id", "source_path", "record.*")
-    return files, records
+    return decode_files(raw.unionByName(empty)), decode_records(raw)

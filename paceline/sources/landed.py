@@ -21,6 +21,7 @@ LANDED_TABLES = (
     "paceband_export",
     "fit_files",
     "fit_records",
+    "activity_file_bytes",
     "feed_pages",
     "feed_details",
     "plan_requests",

@@ -121,7 +121,7 @@ def decode_activity_samples(spark: SparkSession, root: str, out: str | None = No
     utc = instant_to_wall_clock("timestamp", "UTC")
     dated = samples.withColumns({"year": F.year(utc), "month": F.month(utc)})
     dated.hint("rebalance", "year", "month").write.mode("overwrite").partitionBy("year", "month").parquet(out)
-    return spark.read.schema(samples.schema).parquet(out)
+    return spark.read.parquet(out).select(*samples.columns)
 
 
 def first_n_activities(spark: SparkSession, root: str, n: int = 5) -> DataFrame:

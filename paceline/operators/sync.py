@@ -102,7 +102,7 @@ def apply_runs_in_order(
 ) -> DataFrame:
     """The stored table after applying every run of ``items`` in ascending run order.
 
-    With ``only_new`` just the rows the runs add are returned.
+    With ``only_new`` just the rows the runs add are returned, each with its ``run``.
 
     Each run adds its items (first occurrence within the run) that start
     strictly after (latest stored start - overlap) and whose id is not stored.
@@ -151,46 +151,32 @@ def apply_runs_in_order(
         if previous is None and kept.where(~F.col("_first_seen") & (F.col("_wall") > F.col("_before"))).isEmpty():
             break
         contributing, previous = kept.drop("_before"), before
+    if only_new:
+        return kept.select(*FEED_ACTIVITY_COLUMNS, "run")
     added = kept.select(*FEED_ACTIVITY_COLUMNS)
-    return added if (store is None or only_new) else store.unionByName(added)
+    return added if store is None else store.unionByName(added)
 
 
-def recent_items(store: DataFrame | None, items: DataFrame, recent_days: int = 30) -> DataFrame:
+def recent_items(items: DataFrame, recent_days: int = 30, first_runs: DataFrame | None = None) -> DataFrame:
     """The rows that recent-mode upserts of every run of ``items``, in run order, add or replace.
 
     A run's item qualifies when it starts after the run's folder time minus
-    ``recent_days`` (every item of an athlete's first run qualifies when
-    nothing is stored yet); each id keeps its version from the last run in
-    which it qualified. No run depends on another, so no loop is needed.
+    ``recent_days``, and always in an athlete's first run: the first among
+    ``items``, or that of ``first_runs`` (athlete_id, first_run). Each id keeps its
+    version from the last run in which it qualified. No run depends on another,
+    so no loop is needed.
     """
     firsts = run_firsts(items).withColumn("_inst", iso_instant_epoch("start_date_local"))
-    first_runs = firsts.groupBy("athlete_id").agg(F.min("run").alias("_first_run"))
-    firsts = firsts.join(first_runs, "athlete_id")
+    if first_runs is None:
+        first_runs = firsts.groupBy("athlete_id").agg(F.min("run").alias("first_run"))
     now_epoch = wall_epoch_seconds(feed_run_time("run")) - F.lit(recent_days * _DAY)
-    first_run = F.col("_first_run")
-    qualifies = F.col("_inst") > now_epoch
-    if store is not None:
-        stored_athletes = store.select("athlete_id").distinct().withColumn("_has_store", F.lit(True))
-        firsts = firsts.join(stored_athletes, "athlete_id", "left")
-        whole = (F.col("run") == first_run) & F.col("_has_store").isNull()
-    else:
-        whole = F.col("run") == first_run
-    chosen = firsts.where(whole | qualifies)
+    chosen = firsts.join(first_runs, "athlete_id").where((F.col("run") == F.col("first_run")) | (F.col("_inst") > now_epoch))
     latest = chosen.groupBy("athlete_id", "id").agg(
         F.max_by(F.struct(*[c for c in FEED_ACTIVITY_COLUMNS if c not in ("athlete_id", "id")]), F.col("run")).alias("_v")
     )
     return latest.select("athlete_id", "id", "_v.*").select(*FEED_ACTIVITY_COLUMNS)
 
 
-def upsert_runs_in_order(store: DataFrame | None, items: DataFrame, recent_days: int = 30) -> DataFrame:
-    """The stored table after recent-mode upserts of every run of ``items`` (see :func:`recent_items`)."""
-    updated = recent_items(store, items, recent_days)
-    if store is None:
-        return updated
-    kept = store.join(updated.select("athlete_id", "id"), ["athlete_id", "id"], "left_anti")
-    return kept.select(*FEED_ACTIVITY_COLUMNS).unionByName(updated)
-
-
 def is_run(type_col: Column | str = "type") -> Column:
     c = F.col(type_col) if isinstance(type_col, str) else type_col
     return F.lower(c) == "run"

@@ -4,13 +4,14 @@ Every stream reads a folder of landed Parquet files with a declared schema,
 bounds each micro-batch with ``maxFilesPerTrigger``, and applies the batch
 merge of :mod:`paceline.operators.sync` in ``foreachBatch``. State lives in
 tables, not in a shared watermark: the overlap cutoff is per athlete, so one
-athlete's fresh data must never make another athlete's backfill late. Where
-stored rows never change (new-activity sync) a batch only appends its new
-rows to its own folder, judged against earlier batches, so its cost follows
-the batch, not the table. Where rows are replaced, each batch publishes new
-table versions with one manifest entry that names the stream and its
-batch; a batch replayed after a restart is found there and skipped. Either way no batch is
-applied twice and none is lost.
+athlete's fresh data must never make another athlete's backfill late. A sync run may
+land over several batches, so the feed stream logs what has landed, and a batch
+applies its runs again from their first page on. Batches of the new-activity
+sync append their rows to folders of their own; elsewhere a batch publishes new
+table versions with one manifest entry that names the stream and its batch, and a
+batch replayed after a restart is found there and skipped. Either way no batch is
+applied twice and none is lost, and the result does not depend on how files
+fall into batches.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
 from paceline.operators import sync
 from paceline.sinks.warehouse import Warehouse, path_exists
@@ -64,48 +66,55 @@ def stream_feed_runs(
     Without ``recent_days`` each run appends unseen activities newer than the
     athlete's overlap cutoff; with it, recent activities of each run replace
     stored ones (recent mode) and their laps and ledger rows are removed so
-    the runs are fetched again. Runs of an athlete must land in folder order.
+    the runs are fetched again. Pages may land in any order and in any number of
+    batches: those of one athlete's run, or of an earlier run, have that run and
+    the later ones applied again.
     """
     wh = Warehouse(spark, warehouse_root)
-    appended = f"{warehouse_root}/{STORE}_appended"
+    appended, landed = f"{warehouse_root}/{STORE}_appended", f"{warehouse_root}/{STORE}_landed"
 
-    def stored_rows(before: int | None = None):
-        """Rows appended by earlier batches (all batches when ``before`` is None)."""
-        if not path_exists(spark, appended):
-            return None
-        rows = spark.read.parquet(appended)
-        if before is not None:
-            rows = rows.where(F.col("batch") < before)
-        return rows.drop("batch")
+    def stored_rows(before: int) -> DataFrame:
+        """Rows appended by earlier batches, but for runs that a later one of them applied again."""
+        rows = spark.read.parquet(appended).where(F.col("batch") < before)
+        starts = spark.read.parquet(landed).where(F.col("batch") < before).groupBy("athlete_id", "batch").agg(F.min("run").alias("_from"))
+        later = Window.partitionBy("athlete_id").orderBy("batch").rowsBetween(1, Window.unboundedFollowing)
+        starts = starts.withColumn("_again", F.min("_from").over(later)).drop("_from")
+        return rows.join(starts, ["athlete_id", "batch"]).where(F.col("_again").isNull() | (F.col("run") < F.col("_again"))).drop("batch", "_again")
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        items = feed.feed_items(batch)
-        if recent_days is None:
-            # Stored rows never change in this mode: each batch appends only its new rows, into
-            # its own folder, judged against earlier batches; a replay rewrites the same folder.
-            store = stored_rows(before=batch_id)
-            added = sync.apply_runs_in_order(store, items, only_new=True)
-            added.write.mode("overwrite").parquet(f"{appended}/batch={batch_id:09d}")
+        if recent_days is not None and _already_applied(wh, checkpoint, batch_id):
             return
-        if _already_applied(wh, checkpoint, batch_id):
+        part = f"batch={batch_id:09d}"  # written anew when the batch is replayed
+        feed.feed_items(batch).write.mode("overwrite").parquet(f"{landed}/{part}")
+        items = spark.read.parquet(f"{landed}/{part}")
+        log = spark.read.parquet(landed).where(F.col("batch") <= batch_id).drop("batch")
+        if recent_days is None:
+            starts = items.groupBy("athlete_id").agg(F.min("run").alias("_from"))
+            store = None
+            if path_exists(spark, appended):
+                store = stored_rows(batch_id).join(starts, "athlete_id").where("run < _from")
+            again = log.join(starts, "athlete_id").where("run >= _from").drop("_from")
+            added = sync.apply_runs_in_order(store, again, only_new=True)
+            added.write.mode("overwrite").parquet(f"{appended}/{part}")
             return
-        store = wh.read(STORE) if wh.has(STORE) else None
-        updated = sync.upsert_runs_in_order(store, items, recent_days)
+        updated = sync.recent_items(log.join(items.select("athlete_id").distinct(), "athlete_id", "left_semi"), recent_days)
         tables = {STORE: updated}
-        if store is not None and wh.has(LAPS):
-            refreshed = sync.recent_items(store, items, recent_days).select("athlete_id", F.col("id").alias("workout_id"))
-            tables[LAPS] = wh.read(LAPS).join(refreshed, ["athlete_id", "workout_id"], "left_anti")
-            if wh.has(LEDGER):
-                tables[LEDGER] = wh.read(LEDGER).join(refreshed, ["athlete_id", "workout_id"], "left_anti")
+        if wh.has(STORE):
+            kept = wh.read(STORE).join(items.select("athlete_id").distinct(), "athlete_id", "left_anti")
+            tables[STORE] = kept.select(*feed.FEED_ACTIVITY_COLUMNS).unionByName(updated)
+            first_runs = log.groupBy("athlete_id").agg(F.min("run").alias("first_run"))
+            refreshed = sync.recent_items(items, recent_days, first_runs).select("athlete_id", F.col("id").alias("workout_id"))
+            for name in (LAPS, LEDGER):
+                if wh.has(name):
+                    tables[name] = wh.read(name).join(refreshed, ["athlete_id", "workout_id"], "left_anti")
         wh.publish(tables, batch=(checkpoint, batch_id))
 
     _run_stream(spark, source, schema, checkpoint, apply_batch, max_files_per_trigger)
-    if recent_days is None:
-        store = stored_rows()
-        if store is None:
-            return spark.createDataFrame([], schema_of_feed_table())
-        return store.select(*feed.FEED_ACTIVITY_COLUMNS)
-    return wh.read(STORE)
+    if recent_days is not None:
+        return wh.read(STORE)
+    if not path_exists(spark, appended):
+        return spark.createDataFrame([], schema_of_feed_table())
+    return stored_rows(1 << 62).select(*feed.FEED_ACTIVITY_COLUMNS)
 
 
 def schema_of_feed_table() -> str:
@@ -128,7 +137,8 @@ def stream_lap_details(
     """Ingest landed detail files batch by batch; returns the final lap table.
 
     A detail file counts once its activity is a stored run; until then it is
-    parked and retried with later batches. A run's laps are replaced when a
+    parked, and retried with later batches and at the end of every call, also one
+    to which no new file has landed. A run's laps are replaced when a
     newer landing of its detail file arrives, and the ledger records every
     processed run (with zero laps when the landing has none).
     """
@@ -137,9 +147,10 @@ def stream_lap_details(
     detail_cols = [f.name for f in schema.fields]
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        if _already_applied(wh, checkpoint, batch_id):
-            return
-        candidates = batch.select(*detail_cols)
+        if not _already_applied(wh, checkpoint, batch_id):
+            apply_details(batch.select(*detail_cols), (checkpoint, batch_id))
+
+    def apply_details(candidates: DataFrame, batch: tuple[str, int] | None) -> None:
         if wh.has(PARKED_DETAILS):
             candidates = candidates.unionByName(wh.read(PARKED_DETAILS).select(*detail_cols))
         keyed = candidates.withColumn("workout_id", feed.detail_file_activity_id("source_path"))
@@ -171,9 +182,13 @@ def stream_lap_details(
         ledger = new_ledger if old_ledger is None else old_ledger.join(
             replaced, ["athlete_id", "workout_id"], "left_anti"
         ).unionByName(new_ledger)
-        wh.publish({LAPS: laps, LEDGER: ledger, PARKED_DETAILS: parked}, batch=(checkpoint, batch_id))
+        wh.publish({LAPS: laps, LEDGER: ledger, PARKED_DETAILS: parked}, batch=batch)
 
     _run_stream(spark, source, schema, checkpoint, apply_batch, max_files_per_trigger)
+    if wh.has(PARKED_DETAILS):
+        waiting = wh.read(PARKED_DETAILS).select("athlete_id", feed.detail_file_activity_id("source_path").alias("workout_id"))
+        if not waiting.join(runs, ["athlete_id", "workout_id"], "left_semi").isEmpty():
+            apply_details(spark.createDataFrame([], schema), None)
     if not wh.has(LAPS):
         return spark.createDataFrame([], ", ".join(f"{c} {t}" for c, t in feed.LAP_TABLE_TYPES.items()))
     return wh.read(LAPS)

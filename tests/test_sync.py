@@ -165,7 +165,7 @@ def test_upserts_in_order_match_brute_force(spark):
             rows.append((athlete, f"/landing/athlete_id={athlete}/feed/{run}/activities/page-0001.json", items))
         runs_by_athlete[athlete] = runs
     df = spark.createDataFrame(rows, PAGE_SCHEMA)
-    got = sync.upsert_runs_in_order(None, feed.feed_items(df)).collect()
+    got = sync.recent_items(feed.feed_items(df)).collect()
     expected = brute_force_upsert(runs_by_athlete)
     assert {(r.athlete_id, r.id): (r.name, r.start_date_local) for r in got} == {
         (a, i): v for a, m in expected.items() for i, v in m.items()

@@ -22,7 +22,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from paceline.llm.groups import limit_batches
+from paceline.llm.groups import limit_batches, releasing
 
 # White space as the tokenizers' patterns know it; Python's own \s also holds \x1c to \x1f.
 WHITE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -171,4 +171,4 @@ def encode_documents(docs: DataFrame, path: str, id_column: str = "doc_id", text
             })
 
     rows = limit_batches(docs.select(docs[id_column].alias("id"), docs[text_column].alias("text")))
-    return rows.mapInPandas(digests, f"`{id_column}` {id_type}, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    return rows.mapInPandas(releasing(digests), f"`{id_column}` {id_type}, n_tokens long, ids_sha256 string, decoded_sha256 string")

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paceline.llm.groups import is_marked, limit_batches, mark_hashes
+from paceline.llm.groups import is_marked, limit_batches, mark_hashes, releasing
 from paceline.llm.shingles import mix
 from paceline.session import cut_lineage
 
@@ -108,7 +108,7 @@ def _frequent_runs(rows: DataFrame, least: int) -> np.ndarray:
                 runs, n = np.unique(_run_hashes(hashes, at, length), return_counts=True)
                 yield pa.record_batch({"run": runs.view(np.int64), "n": n})
 
-        counts = rows.mapInArrow(count, "run long, n long").groupBy("run").agg(F.sum("n").alias("n"))
+        counts = rows.mapInArrow(releasing(count), "run long, n long").groupBy("run").agg(F.sum("n").alias("n"))
         marks = mark_hashes(counts.where(F.col("n") >= least).select("run"), marks if length > 2 else None)
     return marks
 
@@ -151,7 +151,7 @@ def count_phrases(docs: DataFrame, least: int, lang_column: str = "lang", text_c
             })
 
     schema = "lang string, " + ", ".join(f"{w} string" for w in _WORDS) + ", n long"
-    windows = rows.mapInArrow(count, schema).groupBy("lang", *_WORDS).agg(F.sum("n").alias("n"))
+    windows = rows.mapInArrow(releasing(count), schema).groupBy("lang", *_WORDS).agg(F.sum("n").alias("n"))
     # A column that the ROLLUP leaves out adds a 1 bit; the windows' padding is an empty word.
     left_out = F.bit_count(F.grouping_id()).cast("int")
     last = F.element_at(F.array(F.lit("-"), *_WORDS), F.col("n_words") + 1)

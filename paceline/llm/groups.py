@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import contextlib
+import ctypes
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,6 +39,28 @@ def limit_batches(df: DataFrame) -> DataFrame:
     return df
 
 
+def release_memory() -> None:
+    """Give memory that this worker has freed back to the system, where its C library can.
+
+    Workers are used again by later stages, and keep what they once needed otherwise.
+    """
+    pa.default_memory_pool().release_unused()
+    with contextlib.suppress(OSError, AttributeError):
+        ctypes.CDLL(None).malloc_trim(0)
+
+
+def releasing(function: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """``function`` over a partition's batches, with ``release_memory`` at its end."""
+
+    def run(batches: Iterator) -> Iterator:
+        try:
+            yield from function(batches)
+        finally:
+            release_memory()
+
+    return run
+
+
 def mark_hashes(hashes: DataFrame, marks: np.ndarray | None = None) -> np.ndarray:
     """A bitmap of MARK_BITS bits in which the values of the one long column of ``hashes`` are marked, and those of ``marks``.
 

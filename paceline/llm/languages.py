@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paceline.llm.groups import free_name, limit_batches
+from paceline.llm.groups import free_name, limit_batches, release_memory, releasing
 from paceline.llm.shingles import slices, word_hashes
 
 UNDETERMINED = "und"
@@ -127,7 +127,7 @@ def fit_language_model(labelled: DataFrame, sample_size: int = TRAINING_DOCUMENT
     place = F.pmod(F.xxhash64("text"), F.lit(1_000_000_000))
     sample = rows.where(place < F.coalesce(F.create_map(*shares)[F.col("lang")], F.lit(1_000_000_000))) if shares else rows
     found = (
-        sample.mapInPandas(count, "lang string, kind string, value string, n long")
+        sample.mapInPandas(releasing(count), "lang string, kind string, value string, n long")
         .groupBy("lang", "kind", "value").agg(F.sum("n").alias("n")).toPandas()  # bounded by the sample
     )
     languages = sorted(found["lang"].unique())
@@ -232,8 +232,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = S
         if held:
             settle()
         out = out or [(UNDETERMINED, 0.0, [])] * len(texts)
-        frame = pd.DataFrame(out, columns=["pred", "score", "spans"])
-        return frame
+        release_memory()
+        return pd.DataFrame(out, columns=["pred", "score", "spans"])
 
     kept = [c for c in docs.columns if c.lower() not in {f"{prefix}{n}".lower() for n in ("pred", "score", "spans")}]
     result = free_name(limit_batches(docs), "found")

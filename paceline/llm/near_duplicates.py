@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paceline.llm.groups import connected_components, limit_batches, whole_groups
+from paceline.llm.groups import connected_components, limit_batches, releasing, whole_groups
 from paceline.llm.shingles import (
     SHINGLE_WORDS,
     band_hashes,
@@ -62,7 +62,7 @@ def _fingerprints(docs: DataFrame, bands: int, rows: int, size: int) -> DataFram
                 })
 
     doc = docs.schema["doc"].dataType.simpleString()
-    return docs.mapInPandas(find, f"doc {doc}, set_key binary, n_shingles long, bands array<long>")
+    return docs.mapInPandas(releasing(find), f"doc {doc}, set_key binary, n_shingles long, bands array<long>")
 
 
 def _first_meetings(group: pd.DataFrame, threshold: float) -> np.ndarray:
@@ -144,7 +144,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, recall: float = 0.9
                 yield group[due]
 
     due = cut_lineage(
-        placed.repartition(*_BLOCK).sortWithinPartitions(*_BLOCK).mapInPandas(with_due_pairs, placed.schema)
+        placed.repartition(*_BLOCK).sortWithinPartitions(*_BLOCK).mapInPandas(releasing(with_due_pairs), placed.schema)
     )
 
     def full_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -158,7 +158,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, recall: float = 0.9
 
     wanted = texts.join(due.select("text_no").distinct(), "text_no", "left_semi").select("text_no", "set_key", "first_doc")
     sets = docs.join(wanted, docs["doc"].eqNullSafe(wanted["first_doc"]), "left_semi").select("text").mapInPandas(
-        full_sets, "set_key binary, shingles binary"
+        releasing(full_sets), "set_key binary, shingles binary"
     )
     compared = due.join(sets.join(wanted.select("text_no", "set_key"), "set_key").drop("set_key"), "text_no")
 
@@ -168,7 +168,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, recall: float = 0.9
 
     links = cut_lineage(
         compared.repartition(*_BLOCK).sortWithinPartitions(*_BLOCK)
-        .mapInPandas(verify, "text_no long, links long, root long")
+        .mapInPandas(releasing(verify), "text_no long, links long, root long")
     )
     components = connected_components(links.select(F.col("text_no").alias("a"), F.col("root").alias("b")))
 

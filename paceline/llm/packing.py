@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paceline.llm.bpe import codec, vocabulary_bytes
-from paceline.llm.groups import limit_batches
+from paceline.llm.groups import limit_batches, releasing
 from paceline.session import cut_lineage
 
 # Partitions whose leftover windows are merged in one task.
@@ -171,7 +171,7 @@ def pack_documents(docs: DataFrame, path: str, window: int = 2048, end_id: int =
         yield pd.DataFrame(windows.done, columns=names)
 
     rows = limit_batches(docs.select(docs[id_column].alias("id"), docs[text_column].alias("text")))
-    pieces = cut_lineage(rows.mapInPandas(pack, schema))  # read twice below; tokenising must not run again
+    pieces = cut_lineage(rows.mapInPandas(releasing(pack), schema))  # read twice below; tokenising must not run again
     # At most ``open_windows`` windows of each of these partitions come together.
     group = F.shiftright("sequence_id", 33) / MERGED_PARTITIONS
     merged = (

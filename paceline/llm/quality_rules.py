@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paceline.llm.groups import limit_batches
+from paceline.llm.groups import limit_batches, releasing
 from paceline.llm.shingles import mix, slices
 from paceline.session import cut_lineage
 
@@ -131,7 +131,7 @@ def measure_documents(docs: DataFrame, id_column: str = "doc_id", host_column: s
     rows = limit_batches(docs.select(F.col(id_column).alias("doc"), F.col(host_column).alias("host"), F.col(text_column).alias("text")))
     doc, host = (rows.schema[c].dataType.simpleString() for c in ("doc", "host"))
     return rows.mapInPandas(
-        measure, f"doc {doc}, host {host}, content long, " + ", ".join(f"{m} long" for m in MEASURES) + ", keys array<long>, words array<long>"
+        releasing(measure), f"doc {doc}, host {host}, content long, " + ", ".join(f"{m} long" for m in MEASURES) + ", keys array<long>, words array<long>"
     )
 
 

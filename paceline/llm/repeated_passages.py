@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from paceline.llm.groups import free_name, is_marked, limit_batches, mark_hashes
+from paceline.llm.groups import free_name, is_marked, limit_batches, mark_hashes, releasing
 from paceline.llm.shingles import Words, mix, slices, word_hashes
 from paceline.session import cut_lineage
 
@@ -87,7 +87,7 @@ def _runs(docs: DataFrame, least_words: int, marks: np.ndarray | None = None) ->
                 })
 
     doc = docs.schema["doc"].dataType.simpleString()
-    return docs.mapInPandas(cut, f"digest long, doc {doc}, first_word int, n_words int")
+    return docs.mapInPandas(releasing(cut), f"digest long, doc {doc}, first_word int, n_words int")
 
 
 def find_repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS, id_column: str = "doc_id",

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from paceline.operators import best_efforts as efforts
 from paceline.operators import activity_stats, pages, paging, training, unify
 from paceline.operators.ranking import row_numbers
 from paceline.sources import activity_files, feed
@@ -124,6 +125,13 @@ def decode_activity_samples(spark: SparkSession, root: str, out: str | None = No
     return spark.read.parquet(out).select(*samples.columns)
 
 
+def best_efforts(spark: SparkSession, root: str) -> DataFrame:
+    """Each athlete's fastest running time over standard distances, anywhere within an activity."""
+    files = read_landed(spark, root, "fit_files").where(activity_files.readable_activity_file())
+    running = files.where(F.lower(activity_files.session_columns()["sport"]) == "running").select("athlete_id", "source_path")
+    return efforts.best_efforts(read_landed(spark, root, "fit_records"), running)
+
+
 def first_n_activities(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
     """Each athlete's first ``n`` qualifying activity files in path order, per build kind."""
     return activity_files.first_n_activity_files(read_landed(spark, root, "fit_files"), read_landed(spark, root, "fit_records"), n)

@@ -44,7 +44,7 @@ MISSING_LABEL = "—"
 
 _ISO_DATE = r"^\d{4}-\d{2}-\d{2}$"
 _ISO_TIMESTAMP = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?$"
-_WALL_CLOCK = r"^(\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?)"
+WALL_CLOCK = r"^(\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?)"
 _ZONE_OFFSET = r"([+-])(\d{2}):?(\d{2})$"
 # White space of any kind, as Python's str.strip() removes it.
 _EDGE_SPACE = r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$"
@@ -114,7 +114,7 @@ def text_to_wall_clock(c: Column | str) -> Column:
 
 def wall_clock_digits(c: Column | str) -> Column:
     """The wall-clock part of ISO text as ``timestamp_ntz``; a ``Z`` or offset is ignored."""
-    digits = F.regexp_extract(col_of(c), _WALL_CLOCK, 1)
+    digits = F.regexp_extract(col_of(c), WALL_CLOCK, 1)
     return F.when(digits != "", digits.try_cast("timestamp_ntz"))
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paceline.jobs import activities, feed_sync, plans, wellness
-from paceline.functions.columns import utc_wall_clock
+from paceline.functions.columns import WALL_CLOCK, utc_wall_clock
 from paceline.operators import catalog, sync, unify
 from paceline.session import new_work_dir
 from paceline.sinks.tables import export_partitioned, write_json_arrays
@@ -217,3 +217,29 @@ def sync_laps_publish(spark: SparkSession, root: str, out: str | None = None) ->
     laps, ledger = feed_sync.sync_laps_tables(spark, root)
     Warehouse(spark, out).publish({"strava_laps": laps, "strava_lap_fetch_status": ledger})
     return Warehouse(spark, out).read("strava_lap_fetch_status")
+
+
+# How many activities of each sport started on or after a date, and how far they went; undated ones are left out.
+ACTIVITIES_SINCE = r"""
+SELECT athlete_id, lower(type) AS sport, count(*) AS activity_count, sum(distance) AS total_distance_m
+FROM strava_activities
+WHERE to_date(try_cast(regexp_extract(start_date_local, :wall_clock, 1) AS timestamp_ntz)) >= CAST(:date_from AS date)
+GROUP BY athlete_id, lower(type)
+"""
+
+
+def sql_over_tables(spark: SparkSession, root: str, date_from: str = "2022-01-01", out: str | None = None) -> DataFrame:
+    """The same question asked of two published versions of the feed table: before and after its newest sync run.
+
+    The first version answers as it did before the second was published.
+    """
+    wh = Warehouse(spark, out or new_work_dir(spark, "feed-versions"))
+    answers = []
+    for table in (feed_sync.stored_activities(spark, root), feed_sync.sync_new_activities(spark, root)):
+        wh.publish({"strava_activities": table})
+        answers.append(wh.latest_entry()["version"])
+    first, second = (
+        wh.sql(ACTIVITIES_SINCE, {"date_from": date_from, "wall_clock": WALL_CLOCK}, version).select(F.lit(i).alias("version"), "*")
+        for i, version in enumerate(answers, 1)
+    )
+    return first.unionByName(second)

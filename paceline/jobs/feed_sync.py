@@ -17,6 +17,11 @@ def sync_cutoff(spark: SparkSession, root: str) -> DataFrame:
     return sync.sync_cutoff(stored)
 
 
+def stored_activities(spark: SparkSession, root: str) -> DataFrame:
+    """The activities stored before each athlete's newest sync run."""
+    return sync.scan_items(sync.split_last_run(read_landed(spark, root, "feed_pages"))[0])
+
+
 def sync_new_activities(spark: SparkSession, root: str) -> DataFrame:
     """Merge each athlete's newest sync run into the activities stored from its earlier runs."""
     earlier, newest = sync.split_last_run(read_landed(spark, root, "feed_pages"))

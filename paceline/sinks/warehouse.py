@@ -93,6 +93,27 @@ class Warehouse:
             self.spark.read.parquet(tables[name]).createOrReplaceTempView(name)
         return chosen
 
+    def sql(self, text: str, args: dict | None = None, version: int | None = None, exports: dict[str, str] | None = None) -> DataFrame:
+        """The answer to any SQL text over all tables as they were published in ``version``, by default the newest.
+
+        ``args`` are bound to the text's named markers (``:name``) as values and
+        never read as SQL. ``exports`` adds folders of (partitioned) Parquet under
+        names of their own. Tables become temporary views of the session; the
+        answer keeps to this version even if the views are replaced later.
+        """
+        if version is None:
+            entry = self.latest_entry(refresh=True)
+        else:
+            entries = self.spark.read.schema(_MANIFEST_SCHEMA).json(self.manifest_path)
+            found = entries.where(F.col("version") == version).collect()
+            entry = found[0].asDict(recursive=True) if found else None
+        if entry is None:
+            raise KeyError(f"version {version} is not published under {self.root}")
+        for name, path in {**entry["tables"], **(exports or {})}.items():
+            if not name.startswith("_"):
+                self.spark.read.parquet(path).createOrReplaceTempView(name)
+        return self.spark.sql(text, args=args)
+
     def has(self, name: str) -> bool:
         return self.table_path(name) is not None
 

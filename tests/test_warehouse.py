@@ -2,6 +2,7 @@
 
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from paceline.sinks.tables import align_to_schema
@@ -78,3 +79,19 @@ def test_build_warehouse_rebuilds_one_table_and_keeps_the_rest(spark):
     assert again == counts
     changed = {name for name in WAREHOUSE_TABLES if before[name] != after[name]}
     assert changed == {"sleep_records", "unified_activities"}
+
+
+def test_sql_reads_the_version_that_is_asked_for(spark):
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    wh.publish({"numbers": spark.range(3)})
+    old = wh.sql("SELECT count(*) AS n FROM numbers WHERE id >= :least", {"least": 1}, version=1)
+    wh.publish({"numbers": spark.range(10)})
+    count = lambda **how: wh.sql("SELECT count(*) AS n FROM numbers WHERE id >= :least", {"least": 1}, **how).first().n
+    assert (old.first().n, count(version=1), count(), count(version=2)) == (2, 2, 9, 9)
+    # A bound value is a value, whatever it says.
+    assert wh.sql("SELECT :text AS t", {"text": "1; DROP VIEW numbers --"}).first().t == "1; DROP VIEW numbers --"
+    with pytest.raises(KeyError):
+        wh.sql("SELECT 1", version=3)
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    spark.range(4).selectExpr("id", "id % 2 AS part").write.mode("overwrite").partitionBy("part").parquet(folder)
+    assert wh.sql("SELECT count(*) AS n FROM exported WHERE part = 1", exports={"exported": folder}).first().n == 2

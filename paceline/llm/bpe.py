@@ -11,7 +11,6 @@ per worker while the memory of fragments lasts, and their ids concatenated.
 from __future__ import annotations
 
 import functools
-import hashlib
 import json
 import os
 import re
@@ -21,12 +20,12 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from paceline.llm.groups import limit_batches, releasing
 
 # White space as the tokenizers' patterns know it; Python's own \s also holds \x1c to \x1f.
 WHITE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_SEPARATORS = re.compile("[\x1c-\x1f]")
 # Fragments kept in memory by a worker; the memory starts anew beyond it.
 REMEMBERED_FRAGMENTS = 500_000
 # The longest fragment that is remembered; longer ones are encoded each time.
@@ -92,17 +91,12 @@ class FragmentCodec:
         self.suffix = model.get("end_of_word_suffix") or ""
         tokens = {i: t for t, i in model["vocab"].items()} | {t["id"]: t["content"] for t in spec["added_tokens"]}
         self.tokens = np.array([tokens.get(i) for i in range(max(tokens) + 1)], dtype=object)
-        self.decimals = np.array([str(i) for i in range(len(self.tokens))], dtype=object)
         # Cuts are certain only where no token holds the byte pair.
         self._fragment = fragment_pattern(inner_pairs(list(vocabulary_bytes(spec).values())))
-        # Where white space is dropped, fragments need not carry it.
-        self.drops_white = bool(self.suffix) and not self.tokenizer.encode(" ", add_special_tokens=False).ids
         self._ids: dict[str, bytes] = {}
 
     def fragments(self, text: str) -> list[str]:
         """Parts of the text between certain cuts; joined they give the text, or all of it that counts."""
-        if self.drops_white and not _SEPARATORS.search(text):
-            return text.split()
         return self._fragment.findall(text)
 
     def _encode_fragments(self, fragments: list[str]) -> list[bytes]:
@@ -133,10 +127,6 @@ class FragmentCodec:
             return " ".join(filter(None, self.tokens[ids[ids < len(self.tokens)]].tolist()))
         return self.tokenizer.decode(ids.tolist(), skip_special_tokens=False)
 
-    def written(self, ids: np.ndarray) -> str:
-        """The ids that an encoding gave, in decimals joined by one space."""
-        return " ".join(self.decimals[ids].tolist())
-
 
 @functools.lru_cache(maxsize=4)
 def codec(path: str) -> FragmentCodec:
@@ -150,25 +140,36 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 
 
 def encode_documents(docs: DataFrame, path: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Encode every whole text and decode it again: id, n_tokens, ids_sha256 and decoded_sha256.
+    """Encode every whole text and decode it again: id, ids (array of int) and decoded (the text that the ids give).
 
-    The digests are of the decimal ids joined by one space and of the decoded
-    text in UTF-8, in lower-case hex; they let two encodings be compared
-    without storing ids. A null text counts as empty and has no tokens. Rows
-    are kept as they are, repeated ones too; other columns are left out.
+    A null text counts as empty and has no tokens. Rows are kept as they are,
+    repeated ones too; other columns are left out.
     """
     id_type = docs.schema[id_column].dataType.simpleString()
 
-    def digests(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         own = codec(path)
         for batch in batches:
             encoded = own.encode_batch(["" if t is None else t for t in batch["text"]])
             yield pd.DataFrame({
                 id_column: batch["id"],
-                "n_tokens": [len(ids) for ids in encoded],
-                "ids_sha256": [hashlib.sha256(own.written(ids).encode()).hexdigest() for ids in encoded],
-                "decoded_sha256": [hashlib.sha256(own.decode(ids).encode()).hexdigest() for ids in encoded],
+                "ids": [ids.astype(np.int32) for ids in encoded],
+                "decoded": [own.decode(ids) for ids in encoded],
             })
 
     rows = limit_batches(docs.select(docs[id_column].alias("id"), docs[text_column].alias("text")))
-    return rows.mapInPandas(releasing(digests), f"`{id_column}` {id_type}, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    return rows.mapInPandas(releasing(encode), f"`{id_column}` {id_type}, ids array<int>, decoded string")
+
+
+def encoding_digests(encoded: DataFrame) -> DataFrame:
+    """``encoded`` with n_tokens, ids_sha256 and decoded_sha256 in place of ids and decoded text.
+
+    The digests are of the decimal ids joined by one space and of the text in
+    UTF-8, in lower-case hex; they let two encodings be compared without storing them.
+    """
+    return encoded.select(
+        *[c for c in encoded.columns if c not in ("ids", "decoded")],
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )

@@ -53,7 +53,8 @@ def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
     """Token counts and digests of every document, encoded and decoded with the lower-case word vocabulary."""
-    return bpe.encode_documents(_table(spark, root, "documents"), bpe.tokenizer_path("word_bpe_49k.json"))
+    encoded = bpe.encode_documents(_table(spark, root, "documents"), bpe.tokenizer_path("word_bpe_49k.json"))
+    return bpe.encoding_digests(encoded)
 
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:

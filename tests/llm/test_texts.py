@@ -26,10 +26,21 @@ def test_fragments_encode_like_the_whole_text(name, documents):
         assert own.decode(ids) == whole.decode(expected, skip_special_tokens=False)
 
 
-def test_encoded_digests(odd_docs):
-    rows = {r["doc_id"]: r for r in bpe.encode_documents(odd_docs, bpe.tokenizer_path("word_bpe_49k.json")).collect()}
-    assert rows[0]["n_tokens"] == rows[1]["n_tokens"] == 0 and rows[7]["n_tokens"] == 60_000
-    assert rows[0]["ids_sha256"] == hashlib.sha256(b"").hexdigest()
+def test_encoded_documents_and_their_digests(odd_docs):
+    path = bpe.tokenizer_path("word_bpe_49k.json")
+    whole = Tokenizer.from_file(path)
+    encoded = bpe.encode_documents(odd_docs, path)
+    texts = {r["doc_id"]: r["text"] or "" for r in odd_docs.collect()}
+    digests = {r["doc_id"]: r for r in bpe.encoding_digests(encoded).collect()}
+    assert encoded.count() == odd_docs.count() and digests[7]["n_tokens"] == 60_000
+    assert digests[0]["n_tokens"] == digests[1]["n_tokens"] == 0
+    for row in encoded.collect():
+        expected = whole.encode(texts[row["doc_id"]], add_special_tokens=False).ids
+        decoded = whole.decode(expected, skip_special_tokens=False)
+        assert row["ids"] == expected and row["decoded"] == decoded
+        own = digests[row["doc_id"]]
+        assert own["ids_sha256"] == hashlib.sha256(" ".join(map(str, expected)).encode()).hexdigest()
+        assert own["decoded_sha256"] == hashlib.sha256(decoded.encode()).hexdigest()
 
 
 def test_packing_keeps_every_id_once(spark, documents, odd_docs):

@@ -18,7 +18,7 @@ import struct
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -147,18 +147,18 @@ def encode_documents(docs: DataFrame, path: str, id_column: str = "doc_id", text
     """
     id_type = docs.schema[id_column].dataType.simpleString()
 
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = codec(path)
         for batch in batches:
-            encoded = own.encode_batch(["" if t is None else t for t in batch["text"]])
-            yield pd.DataFrame({
-                id_column: batch["id"],
-                "ids": [ids.astype(np.int32) for ids in encoded],
-                "decoded": [own.decode(ids) for ids in encoded],
-            })
+            encoded = own.encode_batch(["" if t is None else t for t in batch["text"].to_pylist()])
+            ends = np.cumsum([0, *map(len, encoded)], dtype=np.int32)
+            ids = np.concatenate([*encoded, np.empty(0, dtype="<u4")]).astype(np.int32)
+            decoded = pa.array([own.decode(i) for i in encoded], pa.string())
+            columns = [batch["id"], pa.ListArray.from_arrays(ends, ids), decoded]
+            yield pa.RecordBatch.from_arrays(columns, [id_column, "ids", "decoded"])
 
     rows = limit_batches(docs.select(docs[id_column].alias("id"), docs[text_column].alias("text")))
-    return rows.mapInPandas(releasing(encode), f"`{id_column}` {id_type}, ids array<int>, decoded string")
+    return rows.mapInArrow(releasing(encode), f"`{id_column}` {id_type}, ids array<int>, decoded string")
 
 
 def encoding_digests(encoded: DataFrame) -> DataFrame:

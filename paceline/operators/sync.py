@@ -204,17 +204,26 @@ def pending_lap_runs(stored: DataFrame, details: DataFrame) -> DataFrame:
 
 def lap_ledger(stored: DataFrame, details: DataFrame) -> DataFrame:
     """One ledger row per processed stored run: latest landing time and its lap count (0 for none)."""
+    return ledger_of_landings(latest_run_landings(stored, details))
+
+
+def latest_run_landings(stored: DataFrame, details: DataFrame) -> DataFrame:
+    """The latest landing of details for each stored run that has one: athlete_id, workout_id, fetched_ts and laps."""
     runs = stored.where(is_run()).select("athlete_id", F.col("id").alias("workout_id"))
     landings = latest_detail_landings(details).join(runs, ["athlete_id", "workout_id"], "left_semi")
     per_run = landings.groupBy("athlete_id", "workout_id").agg(
-        F.max_by(F.struct("fetched_ts", "laps"), F.col("fetched_ts")).alias("_l")
+        F.max_by(F.struct("fetched_ts", "laps"), F.struct("fetched_ts", "source_path")).alias("_l")
     )
-    lap_count = F.coalesce(F.size(F.filter("_l.laps", lambda x: x.isNotNull())), F.lit(0))
-    return per_run.select(
+    return per_run.select("athlete_id", "workout_id", "_l.*")
+
+
+def ledger_of_landings(landings: DataFrame) -> DataFrame:
+    lap_count = F.coalesce(F.size(F.filter("laps", lambda x: x.isNotNull())), F.lit(0))
+    return landings.select(
         "athlete_id",
         "workout_id",
-        F.col("_l.fetched_ts").alias("fetched_at"),
-        F.when(F.col("_l.laps").isNull(), 0).otherwise(lap_count).cast("int").alias("lap_count"),
+        F.col("fetched_ts").alias("fetched_at"),
+        F.when(F.col("laps").isNull(), 0).otherwise(lap_count).cast("int").alias("lap_count"),
     )
 
 

@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paceline.jobs import activities, feed_sync, plans, wellness
-from paceline.functions.columns import WALL_CLOCK, utc_wall_clock
+from paceline.functions.columns import WALL_CLOCK, utc_wall_clock, wall_clock_digits
 from paceline.operators import catalog, sync, unify
-from paceline.session import new_work_dir
-from paceline.sinks.tables import export_partitioned, write_json_arrays
+from paceline.session import cut_lineage, new_work_dir
+from paceline.sinks.tables import export_athlete_years, export_partitioned, write_json_arrays
 from paceline.sinks.warehouse import Warehouse
 from paceline.sources import feed
 from paceline.sources import wellness as wellness_src
@@ -91,6 +91,24 @@ def export_samples(spark: SparkSession, root: str, out: str | None = None, drop_
     return counts.select(F.col("year").cast("int"), F.col("month").cast("int"), "row_count")
 
 
+def export_feed_tables(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Export the feed's activities and laps as Parquet by athlete and year; a lap has the year of its activity.
+
+    Undated rows are kept under a NULL year. An export into an earlier one's
+    folder replaces whole the athletes' years that it writes, and no others.
+    """
+    out = out or new_work_dir(spark, "feed-export")
+    year = F.year(wall_clock_digits("start_date_local")).cast("int")
+    synced = cut_lineage(feed.feed_page_scan(read_landed(spark, root, "feed_pages")).withColumn("year", year))
+    years = synced.select("athlete_id", F.col("id").alias("workout_id"), "year")
+    laps = feed.feed_lap_scan(read_landed(spark, root, "feed_details")).join(years, ["athlete_id", "workout_id"], "left")
+    tables = {"strava_activities": synced, "strava_laps": cut_lineage(laps)}
+    first, second = (
+        export_athlete_years(rows, f"{out}/{name}").select(F.lit(name).alias("table_name"), "*") for name, rows in tables.items()
+    )
+    return first.unionByName(second)
+
+
 def export_records_json(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write each source file's extracted records as one JSON array file per file."""
     out = out or new_work_dir(spark, "records-json")

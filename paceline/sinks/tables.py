@@ -10,11 +10,11 @@ from __future__ import annotations
 import functools
 import operator
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from paceline.session import cut_lineage
+from paceline.session import cut_lineage, path_exists
 
 
 def write_counted(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None,
@@ -87,6 +87,52 @@ def export_partitioned(df: DataFrame, path: str, partition_by: list[str]) -> Dat
     return counts.join(written, same, "left_semi")
 
 
+# Folders per year that an export by athlete and year has, whatever the number of athletes.
+ATHLETE_GROUPS = 16
+
+
+def _athlete_group(athlete_id: Column) -> Column:
+    return F.pmod(F.xxhash64(athlete_id.cast("long")), F.lit(ATHLETE_GROUPS)).cast("int")
+
+
+def export_athlete_years(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` (with athlete_id and year) as Parquet in place of the same athletes' years; returns their row counts.
+
+    Folders are by year and group of athletes, and files are sorted by athlete, so
+    their statistics find one athlete within a folder. Rows without a year have a
+    folder too. A folder that is written keeps its other athletes' rows. ``df`` is
+    read more than once: cut its lineage first where it is costly.
+    """
+    rows = df.withColumn("athlete_group", _athlete_group(F.col("athlete_id")))
+    counts = cut_lineage(rows.groupBy("athlete_id", "year", "athlete_group").agg(F.count(F.lit(1)).alias("row_count")))
+    if path_exists(df.sparkSession, path):
+        same_year = F.col("o.year").eqNullSafe(F.col("w.year"))
+        folders = counts.select("year", "athlete_group").distinct().alias("w")
+        others = (
+            df.sparkSession.read.schema(rows.schema).parquet(path).alias("o")
+            .join(folders, same_year & (F.col("o.athlete_group") == F.col("w.athlete_group")), "left_semi")
+            .join(counts.alias("w"), same_year & (F.col("o.athlete_id") == F.col("w.athlete_id")), "left_anti")
+        )
+        rows = rows.unionByName(cut_lineage(others))  # read in full before their folders are replaced
+    (
+        rows.hint("rebalance", "year", "athlete_group")
+        .sortWithinPartitions("year", "athlete_group", "athlete_id")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("year", "athlete_group")
+        .parquet(path)
+    )
+    return counts.select("athlete_id", "year", "row_count")
+
+
+def read_athlete_year(spark: SparkSession, path: str, athlete_id: int, year: int | None) -> DataFrame:
+    """One athlete's year of such an export, read from its own folder only; None gives the rows without a year."""
+    rows = spark.read.parquet(path)
+    in_folder = F.col("year") == year if year is not None else F.col("year").isNull()
+    group = _athlete_group(F.lit(athlete_id))  # a constant, so that Spark prunes folders by it
+    return rows.where(in_folder & (F.col("athlete_group") == group) & (F.col("athlete_id") == athlete_id)).drop("athlete_group")
+
+
 def write_json_arrays(df: DataFrame, path: str, order: list[str]) -> DataFrame:
     """One JSON array file per ``source_path`` holding its rows as objects (NULL written as null).
 

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from paceline.session import path_exists
 from paceline.sinks.tables import write_counted
 
 _MANIFEST_SCHEMA = T.StructType(
@@ -34,17 +35,6 @@ _MANIFEST_SCHEMA = T.StructType(
 )
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a path exists, asked of the Hadoop file system that serves it (local, HDFS, S3A ...)."""
-    try:
-        jvm = spark.sparkContext._jvm
-        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        return bool(fs.exists(hadoop_path))
-    except AttributeError:
-        return True
-
-
 class Warehouse:
     """Tables under ``root`` and the manifest that says which version of each is current."""
 

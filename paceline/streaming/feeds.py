@@ -22,7 +22,8 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from paceline.operators import sync
-from paceline.sinks.warehouse import Warehouse, path_exists
+from paceline.session import path_exists
+from paceline.sinks.warehouse import Warehouse
 from paceline.sources import activity_files, feed
 
 STORE = "strava_activities"

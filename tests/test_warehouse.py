@@ -5,7 +5,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from paceline.sinks.tables import align_to_schema
+from paceline.sinks.tables import align_to_schema, export_athlete_years, read_athlete_year
 from paceline.sinks.warehouse import Warehouse
 
 
@@ -95,3 +95,19 @@ def test_sql_reads_the_version_that_is_asked_for(spark):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     spark.range(4).selectExpr("id", "id % 2 AS part").write.mode("overwrite").partitionBy("part").parquet(folder)
     assert wh.sql("SELECT count(*) AS n FROM exported WHERE part = 1", exports={"exported": folder}).first().n == 2
+
+
+def test_an_export_replaces_only_the_athletes_years_it_writes(spark, tmp_path):
+    path = str(tmp_path / "export")
+    rows = [(a, y, f"{a}-{y}-{i}") for a in range(40) for y in (2023, 2024, None) for i in range(2)]
+    first = spark.createDataFrame(rows, "athlete_id long, year int, v string")
+    assert {r["row_count"] for r in export_athlete_years(first, path).collect()} == {2}
+    again = spark.createDataFrame([(3, 2024, "new"), (3, None, "new"), (99, 2025, "new")], first.schema)
+    written = {(r["athlete_id"], r["year"], r["row_count"]) for r in export_athlete_years(again, path).collect()}
+    assert written == {(3, 2024, 1), (3, None, 1), (99, 2025, 1)}
+    expected = [r for r in rows if r[:2] not in {(3, 2024), (3, None)}] + [tuple(r) for r in again.collect()]
+    found = [tuple(r) for r in spark.read.parquet(path).select("athlete_id", "year", "v").collect()]
+    assert sorted(found, key=str) == sorted(expected, key=str)
+    for year in (2024, None):
+        one = read_athlete_year(spark, path, 3, year)
+        assert [r["v"] for r in one.collect()] == ["new"]
